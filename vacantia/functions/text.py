@@ -46,18 +46,15 @@ def word_start_windows_best(shorter: Column, longer: Column) -> Column:
     """Best similarity of `shorter` against the windows of `longer` of the same length that begin at a word start.
 
     A word start is a non-space character at the beginning of the text or right after white space. Windows near the
-    end are cut by the text end, which the edit distance then counts as missing characters.
+    end are cut by the text end, which the edit distance then counts as missing characters. The windows are read
+    with one regular-expression pass over the longer text (a capturing look-ahead at each word start).
     """
     n = F.length(shorter)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(F.length(longer), F.lit(1))),
-        lambda i: ~F.substring(longer, i, 1).rlike(r"^\s$")
-        & ((i == 1) | F.substring(longer, i - 1, 1).rlike(r"^\s$")),
-    )
+    pattern = F.concat(F.lit(r"(?<!\S)(?=(\S[\s\S]{0,"), (F.greatest(n, F.lit(1)) - 1).cast("string"), F.lit("}))"))
+    windows = F.regexp_extract_all(longer, pattern, 1)
     scores = F.transform(
-        starts,
-        lambda i: 100.0 * (1.0 - F.levenshtein(shorter, F.substring(longer, i, n)).cast("double")
-                           / F.greatest(n, F.lit(1))),
+        windows,
+        lambda w: 100.0 * (1.0 - F.levenshtein(shorter, w).cast("double") / F.greatest(n, F.lit(1))),
     )
     return F.coalesce(F.array_max(scores), F.lit(0.0))
 
