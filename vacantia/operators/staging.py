@@ -121,3 +121,17 @@ def weighted_total(weights: dict[str, float] | None = None):
 def weighted_relevancy(relevancy: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """Each relevancy row's recomputed total."""
     return relevancy.select("id_offer", "collected_at", weighted_total(weights).alias("score_total"))
+
+
+def newest_profile(profiles: DataFrame):
+    """The newest profile (greatest created_at, then id_prompt) as one struct value, from a scalar subquery; the
+    profile table is tiny (one row per saved profile version)."""
+    return profiles.agg(F.max_by(F.struct("id_prompt", "prompt"), F.struct("created_at", "id_prompt"))).scalar()
+
+
+def attach_profile(offers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each offer with the newest profile's id and text; raises an error when no profile exists."""
+    p = newest_profile(profiles)
+    checked = F.when(p.isNull(), F.raise_error(F.lit("no user profile to score offers against"))).otherwise(p)
+    return offers.withColumn("_profile", checked).select(
+        "*", F.col("_profile.id_prompt").alias("id_prompt"), F.col("_profile.prompt").alias("prompt")).drop("_profile")

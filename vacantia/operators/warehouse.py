@@ -47,7 +47,9 @@ def staged_fields(staged: DataFrame) -> DataFrame:
     )
 
 
-NEWEST_STAGED = [F.col("staged_at").desc_nulls_last(), F.col("id_offer").desc_nulls_last()]
+def newest_staged():
+    """Order that puts the newest staged row first (then the greatest id_offer)."""
+    return [F.col("staged_at").desc_nulls_last(), F.col("id_offer").desc_nulls_last()]
 
 
 def location_id(id_company, city, country):
@@ -59,7 +61,7 @@ def location_id(id_company, city, country):
 def build_companies(staged_rows: DataFrame, current: DataFrame) -> DataFrame:
     """One company per valid staged name (newest staged row wins); upsert website and primary_type."""
     cand = staged_rows.where(is_valid_company("company_name"))
-    win = latest_per_key(cand, ["company_name"], NEWEST_STAGED)
+    win = latest_per_key(cand, ["company_name"], newest_staged())
     batch = win.select(F.md5("company_name").alias("id_company"), "company_name",
                        F.col("company_website").alias("website"), F.col("company_primary_type").alias("primary_type"),
                        "collected_at")
@@ -77,7 +79,7 @@ def build_locations(staged_rows: DataFrame, companies: DataFrame, current: DataF
     """One location per (company, city, country), NULL country matching NULL; upsert place details."""
     cand = with_company_ids(staged_rows, companies).where(F.col("city").isNotNull())
     keyed = cand.withColumn("id_location", location_id(F.col("id_company"), F.col("city"), F.col("country")))
-    win = latest_per_key(keyed, ["id_location"], NEWEST_STAGED)
+    win = latest_per_key(keyed, ["id_location"], newest_staged())
     batch = win.select("id_location", "id_company", "address", "city", "country", "lat", "lon", "phone",
                        "business_status", "collected_at")
     cols = ["id_location", "id_company", "address", "city", "country", "lat", "lon", "phone", "business_status",
@@ -115,8 +117,8 @@ def build_offers(staged_rows: DataFrame, companies: DataFrame, locations: DataFr
     # One row per URL; rows without a URL are grouped by their id instead.
     rows = rows.withColumn("_dedupe", F.coalesce(F.concat(F.lit("u:"), F.col("offer_url")),
                                                  F.concat(F.lit("i:"), F.col("id_offer"))))
-    rows = latest_per_key(rows, ["_dedupe"], NEWEST_STAGED)
-    rows = latest_per_key(rows, ["id_offer"], NEWEST_STAGED)
+    rows = latest_per_key(rows, ["_dedupe"], newest_staged())
+    rows = latest_per_key(rows, ["id_offer"], newest_staged())
     return rows.select(*SILVER_OFFER_COLUMNS)
 
 
@@ -161,7 +163,7 @@ def build_contacts(staged_rows: DataFrame, companies: DataFrame, locations: Data
                          D.get_string(F.col("c"), "$.email").alias("email"),
                          D.get_double(F.col("c"), "$.score").alias("confidence"),
                          D.get_string(F.col("c"), "$.reason").alias("explanation")).where(F.col("email").isNotNull())
-    win = latest_per_key(found, ["email"], [*NEWEST_STAGED, F.col("_pos").desc()])
+    win = latest_per_key(found, ["email"], [*newest_staged(), F.col("_pos").desc()])
     batch = win.select("email", "id_company", "id_location", "confidence", "explanation",
                        F.col("staged_at").alias("collected_at"))
     return upsert(current.select(*CONTACT_COLUMNS), batch, ["email"], ["confidence", "explanation"],

@@ -141,7 +141,3 @@ def stream_bronze(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     added = run_bronze_stream(spark, landing, read_table(spark, root, "bronze_offers"),
                               read_table(spark, root, "ingest_ledger"), f"{base}/out", f"{base}/checkpoint", as_of)
     return added.select("id_job", "api_source", "job_title", "company", "offer_url", "published_at", "collected_at")
-
-
-def page_records(spark: SparkSession, root: str) -> DataFrame:
-    raise NotImplementedError

@@ -180,3 +180,11 @@ def refresh_gold_if_stale(spark: SparkSession, root: str, as_of=None, force: boo
         rows_after = n
     return spark.createDataFrame([(refresh, newest, int(rows_after))],
                                  "refreshed boolean, newest_before timestamp, rows_after bigint")
+
+
+def attach_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every offer waiting for enrichment with the newest user profile; fails when there is no profile."""
+    pending = wh.pending_rows(read_table(spark, root, "bronze_offers"), read_table(spark, root, "staged_offers"),
+                              "id_job", "id_offer")
+    return stg.attach_profile(pending, read_table(spark, root, "user_profiles")).select("id_job", "id_prompt",
+                                                                                          "prompt")
