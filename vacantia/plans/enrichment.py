@@ -97,3 +97,145 @@ def normalize_languages(spark: SparkSession, root: str) -> DataFrame:
     req = read_table(spark, root, "silver_requirements")
     return req.select("id_offer", "collected_at", en.normalize_language_codes(F.col("offer_languages"))
                       .alias("language_codes"))
+
+
+def _language_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Trigram language profiles learned from the labelled documents table."""
+    from vacantia.operators import languages
+    return languages.train_profiles(read_table(spark, root, "documents"), "text", "lang")
+
+
+def detect_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each bronze description (NULL under 20 characters), by trigram profiles."""
+    from vacantia.operators import languages
+    b = _bronze(spark, root).select("id_job", "offer_description").distinct()
+    found = languages.detect(b, _language_profiles(spark, root), "id_job", "offer_description")
+    out = b.join(found, "id_job", "left")
+    return out.select("id_job", F.col("lang").alias("language"), F.round("score", 3).alias("log_likelihood"))
+
+
+def detector_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Three detectors per offer (trigram profile of the description, stop-word vote on the description, trigram
+    profile of the title), their majority label, the detectors that disagree with it, and whether the description's
+    profile label alone confirms the majority."""
+    from vacantia.operators import languages
+    profiles = _language_profiles(spark, root)
+    b = latest_per_key(_bronze(spark, root), ["id_job"], [F.col("collected_at").desc(),
+                                                           F.col("offer_url").asc_nulls_last()])
+    desc = languages.detect(b.select("id_job", "offer_description"), profiles, "id_job", "offer_description") \
+        .select("id_job", F.col("lang").alias("profile_description"))
+    title = languages.detect(b.select("id_job", "job_title"), profiles, "id_job", "job_title") \
+        .select("id_job", F.col("lang").alias("profile_title"))
+    df = b.select("id_job", languages.stopword_vote(F.col("offer_description")).alias("stopwords_description")) \
+        .join(desc, "id_job", "left").join(title, "id_job", "left")
+    names = ["profile_description", "stopwords_description", "profile_title"]
+    labels = F.array(*[F.struct(F.lit(n).alias("detector"), F.col(n).alias("label")) for n in names])
+    known = F.filter(labels, lambda x: x["label"].isNotNull())
+    counts = F.transform(known, lambda x: F.struct(
+        F.size(F.filter(known, lambda y: y["label"] == x["label"])).alias("n"), (-F.ascii(x["label"])).alias("o"),
+        x["label"].alias("label")))
+    majority = F.array_max(counts)["label"]
+    df = df.withColumn("majority", majority)
+    return df.select(
+        "id_job", *names, "majority",
+        F.transform(F.filter(F.array(*[F.struct(F.lit(n).alias("d"), F.col(n).alias("l")) for n in names]),
+                             lambda x: x["l"].isNotNull() & (x["l"] != F.col("majority"))),
+                    lambda x: x["d"]).alias("disagreeing"),
+        (F.col("profile_description") == F.col("majority")).alias("description_confirms"))
+
+
+def merge_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each requirement row's languages with its offer description's detected language appended when missing."""
+    from vacantia.operators import languages
+    offers = read_table(spark, root, "silver_offers")
+    one = latest_per_key(offers, ["id_offer"], [F.col("collected_at").desc(), F.col("offer_url").asc_nulls_last()])
+    found = languages.detect(one.select("id_offer", "offer_description"), _language_profiles(spark, root),
+                             "id_offer", "offer_description").select("id_offer", F.col("lang").alias("detected"))
+    req = read_table(spark, root, "silver_requirements").join(found, "id_offer", "left")
+    return req.select("id_offer", "collected_at", "offer_languages", "detected",
+                      languages.merge_language(F.col("offer_languages"), F.col("detected")).alias("merged_languages"))
+
+
+def _scoring_input(spark: SparkSession, root: str) -> DataFrame:
+    b = _bronze(spark, root)
+    t, d = F.col("job_title"), F.col("offer_description")
+    index = en.skill_index(lookup(spark, root, "skill"))
+    countries = lookup(spark, root, "country").groupBy("alias").agg(F.min("name").alias("name"))
+    cmap = countries.agg(F.map_from_entries(F.collect_list(F.struct("alias", "name")))).scalar()
+    df = b.withColumn("_index", index).withColumn("_cmap", cmap)
+    return df.select(
+        "id_job", "job_title", "offer_description", "city",
+        F.transform(en.found_skills(F.concat_ws("\n", t, d), F.col("_index")), lambda a: a["name"]).alias("skills"),
+        F.try_element_at(F.col("_cmap"), F.col("country")).alias("country_name"),
+        en.remote_from_text(t, d, F.col("is_remote")).alias("remote"),
+        en.contract_from_text(t, d, F.col("contract_type")).alias("contract"))
+
+
+def score_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Every bronze offer graded against the newest user profile."""
+    from vacantia.operators import scoring
+    from vacantia.operators.staging import attach_profile
+    df = attach_profile(_scoring_input(spark, root), read_table(spark, root, "user_profiles"))
+    out = scoring.score_offers(df, F.col("prompt"))
+    return out.select("id_job", "id_prompt", "score_job", "score_skills", "score_language", "score_seniority",
+                      "score_work_mode", "score_company", "score_location", "score_relevancy", "explanation")
+
+
+def recover_company(spark: SparkSession, root: str) -> DataFrame:
+    from vacantia.operators import recovery
+    out = recovery.recover_company(_bronze(spark, root), lookup(spark, root, "place"))
+    return out.select("id_job", "company", "recovered_company", F.col("agency").alias("source_platform"))
+
+
+def location_hints(spark: SparkSession, root: str) -> DataFrame:
+    from vacantia.operators import recovery
+    out = recovery.location_hints(_bronze(spark, root), lookup(spark, root, "locality"))
+    return out.select("id_job", "location_raw", "city", "country", "hint_locality", "location_hint")
+
+
+def resolve_places_fallback(spark: SparkSession, root: str) -> DataFrame:
+    from vacantia.functions.text import is_valid_company
+    from vacantia.operators import recovery
+    offers = _bronze(spark, root).where(is_valid_company("company"))
+    out = recovery.resolve_places_fallback(offers, lookup(spark, root, "place"), lookup(spark, root, "locality"))
+    return out.select("id_job", "hit", "attempt", "precision", "place_id", "company_name", "lat", "lon")
+
+
+def extract_structured(spark: SparkSession, root: str) -> DataFrame:
+    """Seniority and contract of each bronze offer from its title and feed contract, through the model interface
+    (with the offline keyword model standing in for a hosted one)."""
+    from vacantia.operators import model
+    return model.extract_structured(_bronze(spark, root), ["job_title", "contract_type"],
+                                    "struct<seniority:string, contract_type:string>", model.keyword_model, "id_job")
+
+
+def enrich_offers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Staged states for every bronze offer not staged yet."""
+    from vacantia.operators.enrich import enrich_offers as chain
+    pending = hl.pending_enrichment(_bronze(spark, root), read_table(spark, root, "staged_offers"))
+    return chain(pending, read_table(spark, root, "user_profiles"), lookup(spark, root, "place"),
+                 lookup(spark, root, "locality"), lookup(spark, root, "skill"), lookup(spark, root, "country"),
+                 _language_profiles(spark, root), as_of)
+
+
+def stream_enrichment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Bronze arriving as files is enriched into staging batch by batch, then moved into silver; returns the rows
+    the stream staged."""
+    from vacantia.operators.enrich import enrich_offers as chain
+    from vacantia.session import scratch_dir
+    from vacantia.sources.tables import silver_tables
+    from vacantia.streaming.silver import start_enrichment_stream
+    base = scratch_dir(spark, "enrichment_stream")
+    bronze = _bronze(spark, root)
+    bronze.repartition(2, "id_job").write.parquet(f"{base}/bronze")
+    profiles = read_table(spark, root, "user_profiles")
+    places, localities = lookup(spark, root, "place"), lookup(spark, root, "locality")
+    skills, countries = lookup(spark, root, "skill"), lookup(spark, root, "country")
+    lang_profiles = _language_profiles(spark, root)
+
+    def enrich(pending):
+        return chain(pending, profiles, places, localities, skills, countries, lang_profiles, as_of)
+    q = start_enrichment_stream(spark, f"{base}/bronze", bronze.schema, enrich, read_table(spark, root, "staged_offers"),
+                                f"{base}/staged", f"{base}/silver", silver_tables(spark, root), f"{base}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/staged").select("id_offer", "llm_model", "collected_at", "raw_result")

@@ -188,3 +188,20 @@ def attach_profile(spark: SparkSession, root: str) -> DataFrame:
                               "id_job", "id_offer")
     return stg.attach_profile(pending, read_table(spark, root, "user_profiles")).select("id_job", "id_prompt",
                                                                                           "prompt")
+
+
+def stream_staging_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows arriving as files move into the silver tables batch by batch; returns the final row counts."""
+    from vacantia.streaming.silver import SILVER, current_tables, start_silver_stream
+    base = scratch_dir(spark, "silver_stream")
+    staged = read_table(spark, root, "staged_offers")
+    staged.repartitionByRange(4, "collected_at").write.parquet(f"{base}/staged")
+    initial = silver_tables(spark, root)
+    q = start_silver_stream(spark, f"{base}/staged", staged.schema, initial, f"{base}/silver", f"{base}/checkpoint")
+    q.awaitTermination()
+    final = current_tables(spark, f"{base}/silver", initial)
+    out = None
+    for t in SILVER:
+        c = final[t].agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(t).alias("table"), "n_rows")
+        out = c if out is None else out.unionByName(c)
+    return out
