@@ -231,7 +231,9 @@ def stream_enrichment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     profiles = read_table(spark, root, "user_profiles")
     places, localities = lookup(spark, root, "place"), lookup(spark, root, "locality")
     skills, countries = lookup(spark, root, "skill"), lookup(spark, root, "country")
-    lang_profiles = _language_profiles(spark, root)
+    # Learned once and stored, so every micro-batch reads the small profile table instead of relearning it.
+    _language_profiles(spark, root).write.parquet(f"{base}/language_profiles")
+    lang_profiles = spark.read.parquet(f"{base}/language_profiles")
 
     def enrich(pending):
         return chain(pending, profiles, places, localities, skills, countries, lang_profiles, as_of)
