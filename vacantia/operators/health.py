@@ -141,9 +141,7 @@ def json_shape_profile(docs: DataFrame, column: str = "raw_result", max_depth: i
 
     Each document's paths are listed inside its own row, level by level (object keys as '.key', array elements as
     '[]'), so no document identity or per-document shuffle is needed; only (path, type) counts are aggregated."""
-    v = F.try_parse_json(F.col(column))
     node = "struct<path:string, v:variant>"
-    level = F.array(F.struct(F.lit("$").alias("path"), v.alias("v")))
 
     def children(e):
         kv = F.map_entries(F.try_variant_get(e["v"], "$", "map<string,variant>"))
@@ -156,12 +154,15 @@ def json_shape_profile(docs: DataFrame, column: str = "raw_result", max_depth: i
         return (F.when(t.startswith("OBJECT"), from_obj).when(t.startswith("ARRAY"), from_arr)
                 .otherwise(F.array().cast(f"array<{node}>")))
 
-    levels = [level]
-    for _ in range(max_depth):
-        levels.append(F.flatten(F.transform(levels[-1], children)))
-    pairs = F.transform(F.concat(*levels), lambda e: F.struct(e["path"].alias("path"),
-                                                             _json_type(e["v"]).alias("json_type")))
-    parsed = docs.where(v.isNotNull()).select(pairs.alias("pairs"))
+    # Each level is its own column, so the optimizer keeps it computed once instead of inlining it into the next.
+    df = docs.select(F.try_parse_json(F.col(column)).alias("_v")).where(F.col("_v").isNotNull()) \
+        .select(F.array(F.struct(F.lit("$").alias("path"), F.col("_v").alias("v"))).alias("_l0"))
+    for k in range(max_depth):
+        df = df.withColumn(f"_l{k + 1}", F.flatten(F.transform(F.col(f"_l{k}"), children)))
+    levels = [F.transform(F.col(f"_l{k}"), lambda e: F.struct(e["path"].alias("path"),
+                                                              _json_type(e["v"]).alias("json_type")))
+              for k in range(max_depth + 1)]
+    parsed = df.select(F.concat(*levels).alias("pairs"))
     values = parsed.select(F.explode("pairs").alias("p")).groupBy("p.path", "p.json_type") \
         .agg(F.count(F.lit(1)).alias("n_values"))
     holders = parsed.select(F.explode(F.array_distinct("pairs")).alias("p")).groupBy("p.path", "p.json_type") \
