@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.llm import packing, quality_classifier, quality_rules, simhash, token_counts
+from vacantia.llm import (language_id, main_text, packing, quality_classifier, quality_rules, simhash, token_counts, top_k,
+                          warc)
 from vacantia.llm.batches import fold
 from vacantia.session import scratch_dir
 from vacantia.sources.tables import read_table
@@ -53,3 +54,30 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality_classifier.score_quality(read_table(spark, folder, "documents"), fit_quality_model(spark, folder))
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones by key hash."""
+    docs = read_table(spark, folder, "documents")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = language_id.fit_languages(docs, vocabulary, fold("doc_id", 3) != 1)
+    return language_id.identify(docs, model).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches by inner product for every hundredth vector id, among all other vectors."""
+    return top_k.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives, then read back through their index."""
+    place = scratch_dir(spark, "warc")
+    index = warc.write_archives(read_table(spark, folder, "pages"), place, date="2026-07-01T00:00:00Z")
+    return warc.read_records(index, place, payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
