@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.llm import (language_id, main_text, packing, quality_classifier, quality_rules, simhash, token_counts, top_k,
-                          warc)
+from vacantia.llm import (language_id, main_text, packing, piece_encoding, quality_classifier, quality_rules, simhash,
+                          token_counts, top_k, warc)
 from vacantia.llm.batches import fold
 from vacantia.session import scratch_dir
 from vacantia.sources.tables import read_table
@@ -22,6 +22,11 @@ def byte_bpe_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def sentence_piece_file() -> str:
+    """The SentencePiece vocabulary that language identification and piece encoding use."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Base counts of every document and whether it survives line-first cleaning."""
     return quality_rules.quality_report(read_table(spark, folder, "documents"))
@@ -59,8 +64,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones by key hash."""
     docs = read_table(spark, folder, "documents")
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    model = language_id.fit_languages(docs, vocabulary, fold("doc_id", 3) != 1)
+    model = language_id.fit_languages(docs, sentence_piece_file(), fold("doc_id", 3) != 1)
     return language_id.identify(docs, model).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
 
@@ -81,3 +85,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     index = warc.write_archives(read_table(spark, folder, "pages"), place, date="2026-07-01T00:00:00Z")
     return warc.read_records(index, place, payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives the text back."""
+    return piece_encoding.encode_documents(read_table(spark, folder, "documents"), sentence_piece_file())
