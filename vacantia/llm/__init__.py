@@ -1 +1 @@
-"""Operators that turn a crawled text corpus into training data: cleaning, labelling, deduplication, encoding, packing."""
+"""From a crawled text corpus to training data: cleaning, labelling, deduplication, encoding and packing."""

@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame
 
 from vacantia.llm.batches import map_rows
 
-TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>)""", re.DOTALL)
+TAG = re.compile(
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>)""", re.DOTALL)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea noscript template iframe svg math object select".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
+                   "small span strike strong sub sup time tt u var wbr".split())
 CHROME_TAGS = frozenset("nav header footer aside form menu dialog button".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -37,7 +38,8 @@ ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
 # Words in class, id and role attributes that mark an element as something other than the article.
 CHROME_NAMES = frozenset(
     "ad ads advert advertisement adverts adsense banner breadcrumb breadcrumbs comment comments commentlist complementary "
-    "consent contentinfo cookie cookies disclaimer disqus footer gdpr header login masthead menu modal nav navbar "
+    "consent contentinfo cookie cookies disclaimer disqus footer gdpr header "
+    "login masthead menu modal nav navbar "
     "navigation newsletter notice pagination pager popup promo promoted promotion recommended related replies respond "
     "search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
 ARTICLE_NAMES = frozenset("article post entry content main story".split())

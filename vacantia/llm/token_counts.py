@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vacantia.llm.batches import map_rows
 from vacantia.llm.byte_bpe import encode
 
-SPREAD = 4
+SPREAD = 4  # tasks in which the copies of one text meet their count
 CACHE = "tokenizer string, digest binary, n_tokens long"
 
 
@@ -52,7 +52,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 512,
                 "n_tokens": [len(encode(tokenizer, t.as_py())) for t in batch.column(1)]}
 
     map_rows(misses, ["digest", "text"], work, CACHE).write.mode("append").parquet(cache)
-    spread = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")  # copies of one text meet their count in several tasks
-    sizes = content.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest", spread.alias("part"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")
+    sizes = content.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest", part.alias("part"))
     counts = stored().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return sizes.join(counts, ["digest", "part"]).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return sizes.join(counts, ["digest", "part"]).select("doc_id", "n_bytes", "n_tokens",
+                                                         (F.col("n_tokens") > limit).alias("over_limit"))

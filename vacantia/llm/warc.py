@@ -38,8 +38,8 @@ SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest
 def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> tuple[bytes, str]:
     """One compressed record and its payload digest; with `refers_to` it is a revisit without the payload."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    body = http + (payload if refers_to is None else b"")
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    body = http.encode() + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
@@ -151,5 +151,5 @@ def read_records(index: DataFrame, folder: str, payload: bool = True) -> DataFra
     from pyspark.sql.types import StructType
 
     arrow = to_arrow_schema(StructType.fromDDL(RECORD))
-    chosen = index.select("archive", "offset", "length").repartition("archive").sortWithinPartitions("archive", "offset")
-    return chosen.mapInArrow(run, RECORD)
+    chosen = index.select("archive", "offset", "length").repartition("archive")
+    return chosen.sortWithinPartitions("archive", "offset").mapInArrow(run, RECORD)
