@@ -25,13 +25,21 @@ def ts_lit(value: str | _dt.datetime | None = None) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+# The zone names of RFC 2822 stand for fixed offsets, whatever the season.
+RFC2822_ZONES = {"EST": "-0500", "EDT": "-0400", "CST": "-0600", "CDT": "-0500", "MST": "-0700", "MDT": "-0600",
+                 "PST": "-0800", "PDT": "-0700"}
+
+
 def parse_rfc2822(c: Column | str) -> Column:
     """RFC 2822 date-time ('Sat, 30 May 2026 07:15:00 GMT' or with a numeric offset) as a UTC timestamp, else NULL."""
     body = F.regexp_replace(F.trim(col_(c)), r"^[A-Za-z]{3},\s*", "")
+    for zone, offset in RFC2822_ZONES.items():
+        body = F.regexp_replace(body, rf"\s{zone}$", f" {offset}")
     return F.coalesce(
         F.try_to_timestamp(body, F.lit("d MMM yyyy HH:mm:ss z")),
         F.try_to_timestamp(body, F.lit("d MMM yyyy HH:mm:ss Z")),
         F.try_to_timestamp(body, F.lit("d MMM yyyy HH:mm z")),
+        F.try_to_timestamp(body, F.lit("d MMM yyyy HH:mm Z")),
     )
 
 

@@ -45,12 +45,12 @@ def similarity(a: Column, b: Column) -> Column:
 def word_start_windows_best(shorter: Column, longer: Column) -> Column:
     """Best similarity of `shorter` against the windows of `longer` of the same length that begin at a word start.
 
-    A word start is a non-space character at the beginning of the text or right after white space. Windows near the
-    end are cut by the text end, which the edit distance then counts as missing characters. The windows are read
-    with one regular-expression pass over the longer text (a capturing look-ahead at each word start).
+    A word start is a non-space character at the beginning of the text or right after white space. A word start with
+    too little text after it gives no window. The windows are read with one regular-expression pass over the longer
+    text (a capturing look-ahead at each word start).
     """
     n = F.length(shorter)
-    pattern = F.concat(F.lit(r"(?<!\S)(?=(\S[\s\S]{0,"), (F.greatest(n, F.lit(1)) - 1).cast("string"), F.lit("}))"))
+    pattern = F.concat(F.lit(r"(?<!\S)(?=(\S[\s\S]{"), (F.greatest(n, F.lit(1)) - 1).cast("string"), F.lit("}))"))
     windows = F.regexp_extract_all(longer, pattern, 1)
     scores = F.transform(
         windows,

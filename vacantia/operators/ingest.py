@@ -2,7 +2,8 @@
 
 A landing file version is (file_key, file_mtime). Its blocks are JSON arrays of raw API records. A file with any block
 that is not a JSON array (JSON null counts as an empty array) is corrupt: it loads nothing and is recorded as failed.
-Each block is parsed once, straight into the typed record struct of its source, so no record is re-parsed.
+One strict parse of each block decides this for the rows, the ledger and the record listing alike; a record that is
+not a JSON object is left out without touching its file.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.dates import parse_rfc2822, posted_at, ts_lit
-from vacantia.functions.json_text import flatten_rich_text, is_json_null, python_json_style
+from vacantia.functions.json_text import flatten_rich_text, is_json_null, json_array, python_json_style
 from vacantia.functions.text import strip_ws
 from vacantia.operators.ranking import latest_per_key
 
@@ -69,16 +70,16 @@ def file_status(blocks: DataFrame, parsed: str) -> DataFrame:
                  F.count(F.lit(1)).alias("n_blocks")))
 
 
-def parse_blocks(blocks: DataFrame, record_type: str, name: str = "records") -> DataFrame:
-    """Blocks with their record array parsed into `name` and a file_ok flag for their file version."""
-    parsed = blocks.withColumn(name, F.from_json("data", f"array<{record_type}>"))
+def parse_blocks(blocks: DataFrame, name: str = "records") -> DataFrame:
+    """Blocks with their records as JSON texts in `name` and a file_ok flag for their file version."""
+    parsed = blocks.withColumn(name, json_array("data"))
     status = file_status(parsed, name).select(*FILE_VERSION, "file_ok")
     return parsed.join(status, FILE_VERSION, "inner")
 
 
 def read_landing_records(blocks: DataFrame) -> DataFrame:
     """One row per record of every block of a parseable file; the record as compact JSON, keys in original order."""
-    parsed = parse_blocks(blocks, "string", "_arr").where("file_ok")
+    parsed = parse_blocks(blocks, "_arr").where("file_ok")
     return parsed.select("block_id", "file_key", "file_mtime", "source", "block_no", "params",
                          F.posexplode("_arr").alias("record_no", "record")) \
         .withColumn("record_no", F.col("record_no").cast("int"))
@@ -86,10 +87,11 @@ def read_landing_records(blocks: DataFrame) -> DataFrame:
 
 def _records(blocks: DataFrame, source: str, record_type: str) -> DataFrame:
     """Records of one source's parseable files, typed, with their block's position and parameters."""
-    parsed = parse_blocks(blocks.where(F.col("source") == source), record_type, "_arr").where("file_ok")
-    return parsed.select("block_id", "file_key", "file_mtime", "source", "data_type", "block_no", "params",
-                         F.posexplode("_arr").alias("record_no", "r")) \
-        .withColumn("record_no", F.col("record_no").cast("int"))
+    parsed = parse_blocks(blocks.where(F.col("source") == source), "_arr").where("file_ok")
+    records = parsed.select("block_id", "file_key", "file_mtime", "source", "data_type", "block_no", "params",
+                            F.posexplode("_arr").alias("record_no", "record")).where(F.col("record").startswith("{"))
+    return records.withColumn("record_no", F.col("record_no").cast("int")) \
+        .withColumn("r", F.from_json("record", record_type)).drop("record")
 
 
 def content_id(company: Column, title: Column, locations: Column) -> Column:
@@ -194,7 +196,7 @@ def new_landing_files(blocks: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def ledger_rows(versions: DataFrame, blocks: DataFrame, deduped: DataFrame, as_of=None) -> DataFrame:
     """One ledger row per file version: success with its distinct id count, or failed with an error message."""
-    status = file_status(blocks.withColumn("_p", F.from_json("data", "array<string>")), "_p")
+    status = file_status(blocks.withColumn("_p", json_array("data")), "_p")
     counts = deduped.groupBy(*FILE_VERSION).agg(F.count(F.lit(1)).alias("_n"))
     j = versions.join(status.select(*FILE_VERSION, "file_ok", "bad_block"), FILE_VERSION, "left") \
         .join(counts, FILE_VERSION, "left")

@@ -76,9 +76,11 @@ def extract_structured(df: DataFrame, fields: list[str], schema: str, model, key
     prompts = df.select(key, prompt_column(fields).alias("prompt"))
     distinct = prompts.select("prompt").distinct()
     replies = distinct.mapInPandas(_caller(model), "prompt string, reply string, error string")
-    parsed = replies.withColumn("_v", F.from_json("reply", schema))
-    bad = F.col("_v").isNull() & F.col("error").isNull()
-    parsed = parsed.withColumn("error", F.when(bad, F.lit("reply does not fit the schema")).otherwise(F.col("error")))
+    unread = F.from_json("reply", f"{schema}, _unread string", {"columnNameOfCorruptRecord": "_unread"})
+    parsed = replies.withColumn("_v", unread)
+    bad = F.col("_v").isNull() | F.col("_v._unread").isNotNull()
+    parsed = parsed.withColumn("error", F.coalesce("error", F.when(bad, F.lit("reply does not fit the schema"))))
+    parsed = parsed.withColumn("_v", F.when(~bad, F.col("_v").dropFields("_unread")))
     out = prompts.join(parsed, "prompt", "left")
     return out.select(key, "_v.*", "error")
 

@@ -14,8 +14,9 @@ from vacantia.functions.text import is_valid_company, strip_ws
 from vacantia.operators import geo
 from vacantia.operators.enrichment import found_skills, skill_index
 
-# Place categories that stand for staffing agencies rather than final employers.
-AGENCY_CATEGORIES = ["consultant"]
+# A staffing agency shows in its place category or its name; a consultancy is an employer like any other.
+AGENCY_CATEGORIES = ["employment_agency", "staffing_agency", "recruiter"]
+AGENCY_NAMES = r"(?iu)staffing|recruit|talent|headhunt|empleos|selecci[oó]n de personal|recursos humanos|rrhh"
 
 
 def best_term(found: Column, text: Column) -> Column:
@@ -27,7 +28,7 @@ def best_term(found: Column, text: Column) -> Column:
 
 
 def employer_terms(places: DataFrame) -> DataFrame:
-    kind = F.when(F.col("category").isin(*AGENCY_CATEGORIES), F.lit("agency")).otherwise(F.lit("employer"))
+    kind = F.when(F.col("category").isin(*AGENCY_CATEGORIES) | F.col("name").rlike(AGENCY_NAMES), F.lit("agency")).otherwise(F.lit("employer"))
     return places.select(F.col("name").alias("alias"), F.col("name"), kind.alias("category"))
 
 

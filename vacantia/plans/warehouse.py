@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacantia.functions.dates import seconds_between, ts_lit
+from vacantia.functions.dates import ts_lit
 from vacantia.operators import staging as stg
 from vacantia.operators import warehouse as wh
 from vacantia.operators.gold import build_gold_offers as gold_join
@@ -171,7 +171,8 @@ def refresh_gold_if_stale(spark: SparkSession, root: str, as_of=None, force: boo
     newest, n = state["newest"], state["n"]
     stale_expr = F.lit(newest).cast("timestamp")
     stale = spark.range(1).select(
-        (seconds_between(stale_expr, ts_lit(as_of)) > GOLD_STALE_HOURS * 3600).alias("s")).first()["s"]
+        (F.unix_micros(ts_lit(as_of)) - F.unix_micros(stale_expr) > GOLD_STALE_HOURS * 3_600_000_000).alias("s")
+    ).first()["s"]
     refresh = bool(force or n == 0 or newest is None or stale)
     if refresh:
         snap = _snapshot(spark, rebuilt, "gold_offers")

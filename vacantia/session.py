@@ -34,13 +34,16 @@ def build_session(master: str | None = None, app_name: str = "vacantia", shuffle
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster (spark.checkpoint.dir).
 
-    Only when the setting is absent, as in a local test session, a fresh folder is created and registered.
+    Only a local session without the setting gets a fresh folder of its own; on a cluster the setting is required,
+    since executors would write where no other machine can read.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or \
         spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="vacantia-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -14,6 +14,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there, on any file system that Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def silver_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The six silver tables keyed by their short names, as the gold build takes them."""
     return {

@@ -10,18 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vacantia.operators import warehouse as wh
+from vacantia.sources.tables import folder_exists
 
 SILVER = ("companies", "locations", "offers", "requirements", "relevancy", "contacts")
 
 
+def batches_so_far(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """All batches stored at `path`, with the columns of `like` and the batch id."""
+    schema = StructType([*like.schema.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def latest_snapshot(spark: SparkSession, out: str, table: str, before: int, initial: DataFrame) -> DataFrame:
-    """The table as the last batch before `before` wrote it, or the initial table if none did."""
-    try:
-        snaps = spark.read.parquet(f"{out}/{table}")
-    except Exception:  # no batch has written this table yet
+    """The table as the last batch before `before` wrote it, or the initial table if none did.
+
+    A table that is there but cannot be read fails the batch; it never counts as missing."""
+    if not folder_exists(spark, f"{out}/{table}"):
         return initial
+    snaps = batches_so_far(spark, f"{out}/{table}", initial)
     last = snaps.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     if last is None:
         return initial
@@ -59,11 +68,10 @@ def start_enrichment_stream(spark: SparkSession, bronze_dir: str, bronze_schema,
     stream = spark.readStream.schema(bronze_schema).option("maxFilesPerTrigger", files_per_batch).parquet(bronze_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        try:
-            earlier = spark.read.parquet(staged_out).where(F.col("batch_id") < batch_id).drop("batch_id")
-            known = staged.select("id_offer").unionByName(earlier.select("id_offer"))
-        except Exception:  # nothing staged by the stream yet
-            known = staged.select("id_offer")
+        known = staged.select("id_offer")
+        if folder_exists(spark, staged_out):
+            earlier = batches_so_far(spark, staged_out, known).where(F.col("batch_id") < batch_id)
+            known = known.unionByName(earlier.select("id_offer"))
         pending = batch.join(known.withColumnRenamed("id_offer", "id_job"), "id_job", "left_anti")
         enrich(pending).write.mode("overwrite").parquet(f"{staged_out}/batch_id={batch_id}")
         new_staged = spark.read.parquet(f"{staged_out}/batch_id={batch_id}")
