@@ -3,8 +3,8 @@
 Per offer (the newest bronze row of each id): the newest profile is attached; an invalid company is recovered from
 the offer's text (only if grounded in it), and a still-invalid one is staged without further enrichment. The rest
 get a place (with one retry and a city-centre fallback), region and country from the nearest locality when the
-place gave coordinates, seniority, contract and remote mode, the description's language merged into the required
-languages, skills, and relevancy scores. The state is written as JSON with the model name, ready for staging.
+place gave coordinates, seniority, contract and remote mode, the description's language merged into the languages
+that the offer asks for, contacts, skills, and relevancy scores. The state is written as JSON with the model name, ready for staging.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ EMPTY = "array<string>"
 
 
 def enrich_offers(pending: DataFrame, profiles: DataFrame, places: DataFrame, localities: DataFrame,
-                  skills: DataFrame, countries: DataFrame, language_profiles: DataFrame, as_of=None) -> DataFrame:
+                  skills: DataFrame, countries: DataFrame, as_of=None) -> DataFrame:
     """(id_offer, llm_model, collected_at, raw_result) for every pending offer."""
     offers = latest_per_key(pending, ["id_job"], [F.col("collected_at").desc(), F.col("offer_url").asc_nulls_last(),
                                                   F.col("job_title").asc_nulls_last()])
@@ -49,14 +49,12 @@ def enrich_offers(pending: DataFrame, profiles: DataFrame, places: DataFrame, lo
     placed = placed.select("id_job", "hit", F.col("company_name").alias("p_company"), F.col("website").alias("p_web"),
                            F.col("primary_type").alias("p_type"), F.col("address").alias("p_address"),
                            F.col("phone").alias("p_phone"), F.col("business_status").alias("p_status"),
-                           F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
+                           F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon")).checkpoint()
     geo_in = placed.where(F.col("hit") & F.col("p_lat").isNotNull() & F.col("p_lon").isNotNull()) \
         .select("id_job", F.col("p_lat").alias("latitude"), F.col("p_lon").alias("longitude"))
     near = geo.reverse_geocode(geo_in, localities).select("id_job", F.col("city").alias("g_city"),
                                                           F.col("country").alias("g_country"))
-    lang = languages.detect(enrichable.select("id_job", "offer_description"), language_profiles, "id_job",
-                            "offer_description").select("id_job", F.col("lang").alias("detected"))
-    df = enrichable.join(placed, "id_job", "left").join(near, "id_job", "left").join(lang, "id_job", "left")
+    df = enrichable.join(placed, "id_job", "left").join(near, "id_job", "left")
 
     # Attributes, languages, skills.
     t, d = F.col("job_title"), F.col("offer_description")
@@ -71,7 +69,7 @@ def enrich_offers(pending: DataFrame, profiles: DataFrame, places: DataFrame, lo
         en.seniority_from_title(t).alias("seniority"),
         en.contract_from_text(t, d, F.col("contract_type")).alias("contract"),
         en.remote_from_text(t, d, F.col("is_remote")).alias("remote"),
-        languages.merge_language(F.array().cast(EMPTY), F.col("detected")).alias("spoken_languages_required"),
+        languages.merge_language(en.asked_languages(d), languages.word_vote(d)).alias("spoken_languages_required"),
         en.skills_in(F.col("_found"), "language").alias("skills_languages"),
         en.skills_in(F.col("_found"), "framework").alias("skills_framework"),
         en.skills_in(F.col("_found"), "aptitude").alias("skills_aptitudes"),
@@ -100,8 +98,7 @@ def enrich_offers(pending: DataFrame, profiles: DataFrame, places: DataFrame, lo
         F.col("p_type").alias("company_primary_type"), F.col("state_city").alias("city"),
         F.col("state_country").alias("country"), F.col("p_lat").alias("lat"), F.col("p_lon").alias("lon"),
         F.col("p_address").alias("address"), F.col("p_phone").alias("phone"),
-        F.col("p_status").alias("business_status"), F.array().cast("array<struct<email:string,score:double,reason:string>>")
-        .alias("contacts"))
+        F.col("p_status").alias("business_status"), en.contacts_in(d).alias("contacts"))
     short_state = F.struct(
         F.col("api_source"), F.col("job_title"), F.col("offer_description"), F.col("job_publisher"),
         F.col("location_raw"), F.col("offer_url"), F.col("source_platform"), F.col("published_at"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from vacantia.functions.dates import effective_at, ts_lit
 from vacantia.functions.text import literal_contains_any, match_score
 
-# Age limits offered by the recency filter, in days; None keeps all time.
-RECENCY_CHOICES = (1, 3, 7, 14, 30, 60, 90, None)
-
 
 @dataclass
 class FilterSpec:
@@ -161,3 +158,11 @@ def filter_offers(serving: DataFrame, postings: DataFrame | None = None, spec: F
     df = filter_languages(df, spec.languages)
     df = filter_contains(df, "company_name", spec.companies)
     return filter_recent(df, spec.max_days, as_of)
+
+
+def settle_cities(spec: FilterSpec, city_map: DataFrame) -> FilterSpec:
+    """Where a request names both cities and countries, keep only the cities that lie in one of the countries."""
+    if not (spec.cities and spec.countries):
+        return spec
+    there = city_map.where(F.col("city").isin(*spec.cities) & F.col("country_full").isin(*spec.countries)).collect()
+    return replace(spec, cities=[c for c in spec.cities if c in {r["city"] for r in there}])

@@ -1,79 +1,54 @@
-"""Language of free text: character-trigram profiles learned from labelled text, a stop-word vote, and the merge of
-a detected language into an offer's required languages.
+"""Language of job-offer text by word votes, and the merge of a detected language into an offer's required languages.
 
-Profiles are learned with one aggregation over the labelled table. Detection counts each document's trigrams with a
-partial aggregation (so only distinct trigrams per document are shuffled), joins them to the profile table and takes
-the language with the greatest log-likelihood. The profile table is bounded by the trigram vocabulary times the
-number of languages, not by the corpus size.
+Everything is a column expression over one row: no profile table, no join and no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import strip_ws
 
 # Texts shorter than this (after trimming) get no language.
 MIN_CHARS = 20
-# Common short words per language, used by the stop-word vote.
-STOPWORDS = {
-    "es": ["el", "la", "los", "las", "de", "del", "que", "y", "en", "para", "con", "por", "una", "un", "se", "nuestro",
-           "buscamos", "experiencia"],
-    "pt": ["o", "os", "as", "do", "da", "dos", "das", "em", "para", "com", "uma", "um", "que", "nao", "não", "voce",
-           "você", "procuramos", "experiencia", "engenharia"],
-    "en": ["the", "and", "of", "to", "in", "for", "with", "we", "you", "our", "is", "are", "experience", "team"],
-    "fr": ["le", "la", "les", "des", "du", "et", "en", "pour", "avec", "nous", "vous", "une", "un", "est", "sur"],
-    "de": ["der", "die", "das", "und", "mit", "fur", "für", "wir", "sie", "ist", "ein", "eine", "zu", "den", "von"],
+# Frequent short words and words of job offers in each language, with and without accents. Words that two languages
+# share are listed under both.
+WORDS = {
+    "de": "der die das und mit für wir sie ist ein eine zu den von im auf als bei oder erfahrung kenntnisse stelle",
+    "en": "the and of to in for with we you our is are on as or be will your experience team work skills looking job",
+    "es": "el la los las de del que y en para con por una un se nuestro nuestra buscamos experiencia empleo trabajo "
+          "conocimientos requisitos jornada empresa equipo al o",
+    "fr": "le la les des du et en pour avec nous vous une un est sur au aux notre ou poste expérience recherche équipe",
+    "pt": "o os as do da dos das de em para com uma um que não nao você voce procuramos nosso nossa e experiência "
+          "trabalho vaga conhecimento empresa equipe requisitos ao",
 }
+# Word endings that are typical of each language.
+ENDINGS = {"de": "ung|keit|heit|lich|schaft", "en": "ing|tion|ness|ly|ed", "es": "ción|cion|dad|ciones|miento|idos|ar",
+           "fr": "ement|eur|eux|tion|ez|ité", "pt": "ção|cao|dade|ções|coes|mento|ão|ar|agem"}
 
 
-def trigrams(text: Column) -> Column:
-    """Character trigrams of the lower-cased text, each word padded with one space on both sides."""
-    padded = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "), F.lit(" "))
-    # One regular-expression pass (a capturing look-ahead at every position) keeps this linear in the text length.
-    return F.regexp_extract_all(padded, F.lit("(?=(.{3}))"), 1)
+def _most(hits: dict[str, Column], text: Column) -> Column:
+    """The language with the most hits (ties by code); NULL without any or for a text under MIN_CHARS characters."""
+    ranked = [F.struct(n.alias("n"), F.lit(-i).alias("order"), F.lit(lang).alias("lang"))
+              for i, (lang, n) in enumerate(sorted(hits.items()))]
+    best = F.array_max(F.array(*ranked))
+    return F.when((F.length(strip_ws(text)) >= MIN_CHARS) & (best["n"] > 0), best["lang"])
 
 
-def train_profiles(labelled: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
-    """(gram, lang, weight): log of the add-one smoothed frequency of each trigram within each language."""
-    grams = labelled.where(F.col(label).isNotNull()).select(F.col(label).alias("lang"),
-                                                           F.explode(trigrams(F.col(text))).alias("gram"))
-    counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("vocab"))
-    return counts.join(totals, "lang").select(
-        "gram", "lang", F.log((F.col("n") + 1) / (F.col("total") + F.col("vocab") + 1)).alias("weight"),
-        F.log(1 / (F.col("total") + F.col("vocab") + 1)).alias("unseen"))
+def word_vote(text: Column) -> Column:
+    """The language whose frequent words occur most often in the text."""
+    words = F.split(F.lower(text), r"[^\p{L}]+")
 
+    def hits(own: str) -> Column:
+        return F.size(F.filter(words, lambda w: w.isin(*own.split())))
+    return _most({lang: hits(own) for lang, own in WORDS.items()}, text)
 
-def detect(docs: DataFrame, profiles: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, lang, score) of the best language per document; no row for a text under MIN_CHARS characters."""
-    usable = docs.where(F.length(strip_ws(F.col(text))) >= MIN_CHARS)
-    grams = usable.select(key, F.explode(trigrams(F.col(text))).alias("gram")) \
-        .groupBy(key, "gram").agg(F.count(F.lit(1)).alias("c"))
-    langs = profiles.select("lang", "unseen").distinct()
-    per_lang = grams.join(profiles.select("gram", "lang", "weight"), "gram") \
-        .groupBy(key, "lang").agg(F.sum(F.col("c") * F.col("weight")).alias("seen"),
-                                  F.sum("c").alias("n_seen"))
-    n_grams = grams.groupBy(key).agg(F.sum("c").alias("n_all"))
-    scored = per_lang.join(n_grams, key).join(langs, "lang") \
-        .withColumn("score", F.col("seen") + (F.col("n_all") - F.col("n_seen")) * F.col("unseen"))
-    w = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col("lang").asc())
-    return scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(key, "lang", "score")
 
-
-def stopword_vote(text: Column) -> Column:
-    """The language with the most stop-word hits among the text's words (ties by code), NULL without any hit or for
-    a text under MIN_CHARS characters."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
-    def listed(ws):
-        return lambda w: w.isin(*ws)
-    hits = [F.struct(F.size(F.filter(words, listed(ws))).alias("n"), F.lit(lang).alias("lang"))
-            for lang, ws in sorted(STOPWORDS.items())]
-    best = F.array_max(F.array(*[F.struct(h["n"].alias("n"), (-F.lit(i)).alias("order"), h["lang"].alias("lang"))
-                                 for i, h in enumerate(hits)]))
-    long_enough = F.coalesce(F.length(strip_ws(text)), F.lit(0)) >= MIN_CHARS
-    return F.when(long_enough & (best["n"] > 0), best["lang"])
+def ending_vote(text: Column) -> Column:
+    """The language whose word endings occur most often in the text."""
+    return _most({lang: F.regexp_count(F.lower(text), F.lit(rf"\p{{L}}(?:{ends})(?!\p{{L}})"))
+                  for lang, ends in ENDINGS.items()}, text)
 
 
 def merge_language(required: Column, detected: Column) -> Column:

@@ -16,11 +16,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], rank_col
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) == 1).drop(rank_col)
 
 
-def dense_rank_by(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """A 1..n rank column over a small, already aggregated result."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-
-
 def top_n(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> DataFrame:
     """The first n rows under `order` with their rank; planned as a bounded top-k (TakeOrderedAndProject)."""
     top = df.orderBy(*order).limit(n)

@@ -1,8 +1,8 @@
 """Recovering what an offer lacks from its own text: the real employer behind an invalid company, and a better
 location hint, plus the retry of place lookups that missed.
 
-Names are found with the same word-indexed lookup as skills: the name list is a bounded reference table, so each
-offer's text is matched in place without a shuffle. Among the names found, the longest wins, then the earliest.
+Names are found by joining the word runs of the text to the words of the names. Among the names found, the longest
+wins, then the earliest.
 """
 
 from __future__ import annotations
@@ -10,73 +10,70 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.functions.text import is_valid_company, strip_ws
+from vacantia.functions.text import alnum_words, is_valid_company
 from vacantia.operators import geo
-from vacantia.operators.enrichment import found_skills, skill_index
+from vacantia.session import checkpoint_dir
 
 # A staffing agency shows in its place category or its name; a consultancy is an employer like any other.
 AGENCY_CATEGORIES = ["employment_agency", "staffing_agency", "recruiter"]
 AGENCY_NAMES = r"(?iu)staffing|recruit|talent|headhunt|empleos|selecci[oó]n de personal|recursos humanos|rrhh"
 
 
-def best_term(found: Column, text: Column) -> Column:
-    """The found entry with the longest alias, then the earliest first occurrence in the text."""
-    low = F.lower(text)
-    ranked = F.transform(found, lambda a: F.struct(F.length(a["alias"]).alias("len"),
-                                                   (-F.instr(low, a["alias"])).alias("pos"), a.alias("a")))
-    return F.array_max(ranked)["a"]
+def word_runs(text: Column, longest: int) -> Column:
+    """For every length up to `longest`, the runs of that many words in a text, in order of their first word."""
+    words = F.trim(alnum_words(text))
+    return F.array(*[F.regexp_extract_all(words, F.lit(rf"(?<!\S)(?=(\S+(?: \S+){{{n}}}))"), 1) for n in range(longest)])
 
 
-def employer_terms(places: DataFrame) -> DataFrame:
-    kind = F.when(F.col("category").isin(*AGENCY_CATEGORIES) | F.col("name").rlike(AGENCY_NAMES), F.lit("agency")).otherwise(F.lit("employer"))
-    return places.select(F.col("name").alias("alias"), F.col("name"), kind.alias("category"))
+def named_terms(texts: DataFrame, terms: DataFrame, longest: int = 6) -> DataFrame:
+    """(text_id, category, term): the longest term of each category named in a text, then the earliest.
+
+    `texts` has text_id and text; `terms` has name, category and term, with names of up to `longest` words. Both sides
+    meet in a join on the words, so neither has to fit in one task."""
+    found = texts.dropDuplicates(["text_id"]).select("text_id", F.explode(word_runs(F.col("text"), longest)).alias("runs"))
+    known = terms.select(F.trim(alnum_words("name")).alias("run"), "category", "term").where("run != ''")
+    order = F.struct(F.length("run"), -F.col("place"), "term")
+    return found.select("text_id", F.posexplode("runs").alias("place", "run")).join(known, "run").groupBy("text_id", "category").agg(
+        F.max_by("term", order).alias("term"))
 
 
 def recover_company(offers: DataFrame, places: DataFrame) -> DataFrame:
     """Offers with an invalid company, with the final employer and the agency named in their title or description.
     An agency never becomes the company; source_platform is overwritten with the agency found, even NULL."""
-    index = skill_index(employer_terms(places))
-    todo = offers.where(~is_valid_company("company"))
-    text = F.concat_ws("\n", F.col("job_title"), F.col("offer_description"))
-    found = todo.withColumn("_index", index).withColumn("_found", found_skills(text, F.col("_index")))
-    employers = F.filter("_found", lambda a: a["category"] == "employer")
-    agencies = F.filter("_found", lambda a: a["category"] == "agency")
-    return found.select(
-        "*", best_term(employers, text)["name"].alias("recovered_company"),
-        best_term(agencies, text)["name"].alias("agency")).drop("_index", "_found")
-
-
-def locality_terms(localities: DataFrame) -> DataFrame:
-    payload = F.to_json(F.struct("name", "region", "country_code", "lat", "lon", "entry_id"))
-    return localities.select(F.col("name").alias("alias"), payload.alias("name"), F.lit("locality").alias("category"))
-
-
-LOCALITY_SCHEMA = "struct<name:string, region:string, country_code:string, lat:double, lon:double, entry_id:bigint>"
+    text = F.concat_ws("\n", "job_title", "offer_description")
+    todo = offers.where(~is_valid_company("company")).withColumn("text_id", F.md5(text))
+    agency = F.col("category").isin(*AGENCY_CATEGORIES) | F.col("name").rlike(AGENCY_NAMES)
+    terms = places.select("name", F.coalesce(agency, F.lit(False)).alias("category"), F.col("name").alias("term"))
+    named = named_terms(todo.select("text_id", text.alias("text")), terms).groupBy("text_id").agg(
+        F.max(F.when(~F.col("category"), F.col("term"))).alias("recovered_company"),
+        F.max(F.when(F.col("category"), F.col("term"))).alias("agency"))
+    return todo.join(named, "text_id", "left").drop("text_id")
 
 
 def location_hints(offers: DataFrame, localities: DataFrame) -> DataFrame:
     """Offers with a location hint built from the gazetteer locality named in their title, description, city or
-    country (longest, then earliest); the original hint is kept when nothing is found or the result is blank."""
-    index = skill_index(locality_terms(localities))
-    text = F.concat_ws("\n", F.col("job_title"), F.col("offer_description"), F.col("city"), F.col("country"))
-    df = offers.withColumn("_index", index).withColumn("_found", found_skills(text, F.col("_index")))
-    best = F.from_json(best_term(F.col("_found"), text)["name"], LOCALITY_SCHEMA)
-    hint = F.concat_ws(", ", best["name"], best["region"], best["country_code"])
+    country (longest, then earliest); the original hint is kept when nothing is found."""
+    text = F.concat_ws("\n", "job_title", "offer_description", "city", "country")
+    hint = F.concat_ws(", ", "name", "region", "country_code")
+    terms = localities.select("name", F.lit("locality").alias("category"),
+                              F.struct(F.col("name").alias("hint_locality"), hint.alias("hint")).alias("term"))
+    marked = offers.withColumn("text_id", F.md5(text))
+    named = named_terms(marked.select("text_id", text.alias("text")), terms).select("text_id", "term.*")
     original = geo.place_hint(F.col("location_raw"), F.col("city"))
-    usable = hint.isNotNull() & (strip_ws(hint) != "") & (hint != "null")
-    return df.select("*", F.when(best.isNotNull() & usable, hint).otherwise(original).alias("location_hint"),
-                     best["name"].alias("hint_locality")).drop("_index", "_found")
+    return marked.join(named, "text_id", "left").withColumn("location_hint", F.coalesce("hint", original)) \
+        .drop("text_id", "hint")
 
 
 def resolve_places_fallback(offers: DataFrame, places: DataFrame, localities: DataFrame) -> DataFrame:
     """Place lookup with one retry: misses of the first lookup try again with the gazetteer hint; second misses
     fall back to the centre of the locality named like their city (precision 'city_centre'), else stay unresolved."""
-    first = geo.resolve_places(offers, places)
+    checkpoint_dir(offers.sparkSession)  # each attempt is stored, since its hits and misses are read apart
+    first = geo.resolve_places(offers, places).checkpoint()
     hits1 = first.where("hit").withColumn("attempt", F.lit(1)).withColumn("precision", F.lit("place"))
     misses = first.where(~F.col("hit")).select(*offers.columns)
     hinted = location_hints(misses, localities)
     hinted = hinted.withColumnRenamed("location_hint", "_hint")
-    second = geo.resolve_places(hinted, places, hint=F.col("_hint"))
+    second = geo.resolve_places(hinted, places, hint=F.col("_hint")).checkpoint()
     hits2 = second.where("hit").withColumn("attempt", F.lit(2)).withColumn("precision", F.lit("place"))
     still = second.where(~F.col("hit"))
     centres = localities.select(geo.region_key(F.col("name")).alias("_ck"), F.col("lat").alias("_clat"),

@@ -235,3 +235,44 @@ def effective_dates(offers: DataFrame, as_of=None) -> DataFrame:
 def table_fingerprint(offers: DataFrame) -> DataFrame:
     """Newest collected_at and row count: a change token that misses in-place updates."""
     return offers.agg(F.max("collected_at").alias("newest_collected_at"), F.count(F.lit(1)).alias("n_rows"))
+
+
+def salary_estimates(offers: DataFrame) -> DataFrame:
+    """Salary range and median per title and country, and per title and city, from the offers that state a salary.
+
+    A missing bound takes the other's value. Amounts are never converted between periods or currencies."""
+    def stated(c: str):
+        return F.when((F.col(c) > 0) & ~F.isnan(c), F.col(c))
+    low = F.coalesce(stated("salary_min"), stated("salary_max"))
+    high = F.coalesce(stated("salary_max"), stated("salary_min"))
+    title = F.lower(strip_ws(F.regexp_replace("job_title", r"Ref\. \d+$", "")))
+    places = F.array(F.struct(F.lit("COUNTRY").alias("location_type"), F.lit(None).cast("string").alias("city")),
+                     F.struct(F.lit("CITY").alias("location_type"), F.col("city").alias("city")))
+    rows = offers.select(title.alias("title"), "country", "salary_period", low.alias("low"), high.alias("high"),
+                         F.explode(places).alias("place")).where("low is not null")
+    rows = rows.where("place.location_type = 'COUNTRY' or place.city is not null")
+    return rows.groupBy("title", "place.location_type", "place.city", "country", "salary_period").agg(
+        F.count("*").alias("salary_count"), F.min("low").alias("min_salary"), F.max("high").alias("max_salary"),
+        F.percentile((F.col("low") + F.col("high")) / 2, F.lit(0.5)).alias("median_salary"))
+
+
+def application_targets(offers: DataFrame, relevancy: DataFrame, companies: DataFrame, contacts: DataFrame,
+                        min_score: float = 7.0) -> DataFrame:
+    """Companies with a well-scored offer and an address of their own, best offer first."""
+    from vacantia.operators.enrichment import names_company
+    from vacantia.operators.gold import latest_offer_rows, latest_relevancy_per_offer
+
+    scored = latest_relevancy_per_offer(relevancy).where(F.col("score_relevancy") >= min_score)
+    passing = latest_offer_rows(offers).join(scored.select("id_offer", "score_relevancy"), "id_offer")
+    best = F.min_by(F.struct("id_offer", "job_title", "score_relevancy"),
+                    F.struct(-F.col("score_relevancy"), "id_offer"))
+    offer = passing.groupBy("id_company").agg(best.alias("offer"), F.count("*").alias("n_offers"))
+    own = contacts.select("email", "id_company", "confidence").join(companies.select("id_company", "company_name"),
+                                                                    "id_company")
+    own = own.where(names_company("email", "company_name"))
+    first = F.struct(F.col("confidence").isNull(), -F.col("confidence"), "email")
+    address = own.groupBy("id_company").agg(F.min_by(F.struct("email", "company_name"), first).alias("address"))
+    rows = offer.join(address, "id_company").select("id_company", "address.*", "offer.*", "n_offers")
+    ranked = global_rank(rows, [F.col("score_relevancy").desc(), F.col("id_company").asc()])
+    return ranked.select("rank", "id_company", "company_name", "email", "id_offer", "job_title", "score_relevancy",
+                         "n_offers")

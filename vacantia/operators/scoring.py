@@ -1,7 +1,8 @@
-"""Relevancy of offers to the user's profile: seven 0-10 criteria, an explanation, and the weighted total.
+"""Relevancy of offers to a job seeker's profile: seven 0-10 criteria, an explanation, and the weighted total.
 
-The newest profile is one small row; its fields are read with regular expressions from the free text and attached
-to every offer as literal-like columns (a scalar subquery), so the offer table is never shuffled for it.
+A profile is free text in Spanish, English or Portuguese. Nothing depends on its sentences: each criterion looks for
+the offer's own words (title, skills, places) or for fixed keywords in it. The newest profile rides along every offer
+as a column, so the offer table is never shuffled for it.
 """
 
 from __future__ import annotations
@@ -9,89 +10,73 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.functions.text import strip_ws
+from vacantia.functions.text import alnum_words, is_valid_company
+from vacantia.operators.enrichment import asked_languages, has_words, seniority_from_title
+from vacantia.operators.recovery import AGENCY_NAMES
 from vacantia.operators.staging import weighted_total
 
-# English proficiency levels and the language score each one earns when an offer asks for English.
+# Score of a profile's English level where an offer asks for English.
 ENGLISH_LEVEL_SCORES = {"C2": 10.0, "C1": 10.0, "B2": 7.5, "B1": 3.0, "A2": 3.0, "A1": 1.0}
-# Words of an offer that ask for English.
-ENGLISH_WORDS = r"(?iu)(?<![\p{L}])(ingles|inglés|english|anglais|englisch)(?![\p{L}])"
-# Work modes a profile can ask for, and which offers fit each one (remote flag of the offer).
-MODE_WORDS = {"remota": "remote", "remoto": "remote", "hibrida": "hybrid", "híbrida": "hybrid",
-              "presencial": "onsite"}
+ENGLISH_LEVEL = r"(?iu)(?:ingl[eéê]s|english)\P{L}{1,3}(?:nivel |level |n[ií]vel )?([abc][12])"
+# Words that state a level of experience in a profile, beyond those of offer titles.
+PROFILE_LEVELS = [("mid", ["mid level", "mid-level", "intermediate level"]), ("junior", ["entry level", "recien titulado"])]
+LEVELS = {"junior": 0, "mid": 1, "senior": 2}
+# Words of the work modes in a profile, and title words that name no profession.
+REMOTE, ONSITE = ["remoto", "remota", "remote", "home office"], ["presencial", "on-site", "onsite"]
+HYBRID = ["hibrido", "hibrida", "híbrido", "híbrida", "hybrid"]
+CRITERIA = ["score_job", "score_skills", "score_location", "score_language", "score_seniority", "score_work_mode",
+            "score_company"]
 
 
-def profile_fields(prompt: Column) -> Column:
-    """Role words, city, country, skills, English level and work mode read from a profile text."""
-    role = F.regexp_extract(prompt, r"(?i)puesto de (.+?) en ", 1)
-    place = F.regexp_extract(prompt, r"(?i)puesto de .+? en ([^.]+)\.", 1)
-    skills = F.regexp_extract(prompt, r"(?i)manejo ([^.]+)\.", 1)
-    level = F.upper(F.regexp_extract(prompt, r"(?i)ingl[eé]s nivel ([abc][12])", 1))
-    mode = F.lower(F.regexp_extract(prompt, r"(?i)modalidad (\p{L}+)", 1))
-    words = F.filter(F.split(F.lower(role), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) >= 3)
-    return F.struct(
-        words.alias("role_words"),
-        F.lower(strip_ws(F.split_part(place, F.lit(","), F.lit(1)))).alias("city"),
-        F.lower(strip_ws(F.split_part(place, F.lit(","), F.lit(2)))).alias("country"),
-        F.array_distinct(F.filter(F.transform(F.split(skills, ","), lambda s: F.lower(strip_ws(s))),
-                                  lambda s: s != "")).alias("skills"),
-        F.nullif(level, F.lit("")).alias("english"),
-        F.nullif(mode, F.lit("")).alias("mode"))
+def profile_level(profile: Column) -> Column:
+    """Seniority that a profile states, or 'unknown'."""
+    level = F.when(F.lit(False), F.lit(""))
+    for name, words in PROFILE_LEVELS:
+        level = level.when(has_words(profile, words), F.lit(name))
+    return F.coalesce(level, seniority_from_title(profile))
 
 
-def ratio_score(hits: Column, total: Column) -> Column:
-    return F.when(total > 0, F.round(10.0 * hits / total, 2))
+def mentions(profile: Column, name: Column) -> Column:
+    """Whether the profile holds the name as whole words, in any case; NULL where there is no name."""
+    return F.when(F.length(F.trim(alnum_words(name))) > 0, F.contains(alnum_words(profile), alnum_words(name)))
 
 
-def score_columns(title: Column, description: Column, skills: Column, city: Column, country_name: Column,
-                  remote: Column, contract: Column, profile: Column) -> dict[str, Column]:
-    """The seven criteria; NULL where the profile or the offer says nothing about one."""
-    title_words = F.split(F.lower(F.coalesce(title, F.lit(""))), r"[^\p{L}\p{N}]+")
-    role = profile["role_words"]
-    job = ratio_score(F.size(F.array_intersect(role, title_words)), F.size(role))
-    wanted = profile["skills"]
-    have = F.transform(F.coalesce(skills, F.array().cast("array<string>")), F.lower)
-    skills_score = ratio_score(F.size(F.array_intersect(wanted, have)), F.size(wanted))
-    asks_english = F.coalesce(description.rlike(ENGLISH_WORDS), F.lit(False)) | \
-        F.coalesce(title.rlike(ENGLISH_WORDS), F.lit(False))
-    level_score = None
-    for lvl, sc in ENGLISH_LEVEL_SCORES.items():
-        cond = profile["english"] == lvl
-        level_score = F.when(cond, F.lit(sc)) if level_score is None else level_score.when(cond, F.lit(sc))
-    language = F.when(~asks_english, F.lit(10.0)).otherwise(F.coalesce(level_score, F.lit(0.0)))
-    mode = profile["mode"]
-    mode_fit = (F.when(mode.isin("hibrida", "híbrida"), F.lit(True))
-                .when(mode.isin("remota", "remoto"), remote)
-                .when(mode == "presencial", ~remote))
-    contract_fit = F.coalesce(contract, F.lit("unknown")).isin("fulltime", "unknown")
-    work_mode = F.when(mode_fit.isNull(), F.lit(None).cast("double")).otherwise(
-        F.when(mode_fit & contract_fit, 10.0).when(mode_fit | contract_fit, 5.0).otherwise(0.0))
-    same_city = F.lower(strip_ws(city)) == profile["city"]
-    same_country = F.lower(strip_ws(country_name)) == profile["country"]
-    location = (F.when(remote, F.lit(10.0))
-                .when(F.coalesce(same_city, F.lit(False)), F.lit(10.0))
-                .when(F.coalesce(same_country, F.lit(False)), F.lit(6.0))
-                .when(city.isNull() & country_name.isNull(), F.lit(None).cast("double"))
-                .otherwise(F.lit(0.0)))
-    return {"score_job": job, "score_skills": skills_score, "score_language": language,
-            "score_seniority": F.lit(None).cast("double"), "score_work_mode": work_mode,
-            "score_company": F.lit(None).cast("double"), "score_location": location}
+def share_score(items: Column, profile: Column) -> Column:
+    """Ten times the share of the items that the profile mentions; NULL without items."""
+    return F.when(F.size(items) > 0, F.round(
+        10.0 * F.size(F.filter(items, lambda x: F.coalesce(mentions(profile, x), F.lit(False)))) / F.size(items), 2))
 
 
-def explanation(scores: dict[str, Column]) -> Column:
-    return F.format_string(
-        "job %s, skills %s, language %s, work mode %s, location %s (seniority and company not assessed)",
-        *[F.coalesce(scores[k].cast("string"), F.lit("n/a"))
-          for k in ["score_job", "score_skills", "score_language", "score_work_mode", "score_location"]])
+def score_columns(profile: Column) -> dict[str, Column]:
+    """The seven criteria; NULL where the profile or the offer says nothing about one."""
+    title = F.filter(F.split(F.trim(alnum_words("job_title")), " "), lambda w: (F.length(w) >= 4) & ~w.rlike(r"^\d+$"))
+    level, wanted = F.create_map(*[F.lit(x) for pair in LEVELS.items() for x in pair]), profile_level(profile)
+    apart = F.abs(F.try_element_at(level, wanted) - F.try_element_at(level, seniority_from_title("job_title")))
+    english = F.upper(F.regexp_extract(profile, ENGLISH_LEVEL, 1))
+    known = F.create_map(*[F.lit(x) for pair in ENGLISH_LEVEL_SCORES.items() for x in pair])
+    needs_english = F.array_contains(asked_languages(F.concat_ws(" ", "job_title", "offer_description")), "en")
+    remote = F.col("remote")
+    modes = has_words(profile, REMOTE), has_words(profile, HYBRID), has_words(profile, ONSITE)
+    fits = (modes[0] & remote) | modes[1] | (modes[2] & ~remote)
+    usual = F.coalesce(F.col("contract"), F.lit("unknown")).isin("fulltime", "unknown")
+    return {
+        "score_job": share_score(title, profile),
+        "score_skills": share_score(F.coalesce("skills", F.array().cast("array<string>")), profile),
+        "score_location": F.when(remote | mentions(profile, F.col("city")), 10.0)
+        .when(mentions(profile, F.col("country_name")), 6.0)
+        .when(F.col("city").isNotNull() | F.col("country_name").isNotNull(), 0.0),
+        "score_language": F.when(~needs_english, 10.0).otherwise(F.coalesce(F.try_element_at(known, english), F.lit(0.0))),
+        "score_seniority": F.when(apart == 0, 10.0).when(apart == 1, 5.0).when(apart == 2, 0.0),
+        "score_work_mode": F.when(modes[0] | modes[1] | modes[2], F.when(fits & usual, 10.0).when(fits | usual, 5.0)
+                                  .otherwise(0.0)),
+        "score_company": F.when(~is_valid_company("company"), 0.0).when(F.col("company").rlike(AGENCY_NAMES), 3.0)
+        .when(F.col("company_website").isNotNull(), 10.0).otherwise(7.0)}
 
 
-def score_offers(offers: DataFrame, profile_prompt: Column) -> DataFrame:
+def score_offers(offers: DataFrame, profile: Column) -> DataFrame:
     """Offers with the seven scores, the explanation and the weighted total. Expects columns job_title,
-    offer_description, skills (canonical names), city, country_name, remote and contract."""
-    df = offers.withColumn("_profile", profile_fields(profile_prompt))
-    scores = score_columns(F.col("job_title"), F.col("offer_description"), F.col("skills"), F.col("city"),
-                           F.col("country_name"), F.col("remote"), F.col("contract"), F.col("_profile"))
-    for k, v in scores.items():
-        df = df.withColumn(k, v)
-    return df.withColumn("explanation", explanation({k: F.col(k) for k in scores})) \
-        .withColumn("score_relevancy", weighted_total()).drop("_profile")
+    offer_description, company, company_website, skills (canonical names), city, country_name, remote and contract."""
+    scored = offers.withColumns(score_columns(profile))
+    parts = [F.concat(F.lit(c.removeprefix("score_").replace("_", " ") + " "), F.coalesce(F.col(c).cast("string"), F.lit("n/a")))
+             for c in CRITERIA]
+    return scored.withColumn("explanation", F.concat_ws(", ", *parts)).withColumn("score_relevancy", weighted_total())

@@ -57,11 +57,5 @@ def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> str
     return path
 
 
-def append_rows(df: DataFrame, path: str) -> str:
-    """Plain append to a table folder; an empty input adds only an empty part."""
-    df.write.mode("append").parquet(path)
-    return path
-
-
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

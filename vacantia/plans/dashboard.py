@@ -181,3 +181,26 @@ def latest_requirement_per_offer(spark: SparkSession, root: str) -> DataFrame:
     from vacantia.operators.gold import latest_requirement_per_offer as lr
     return lr(read_table(spark, root, "silver_requirements")).select(
         "id_offer", "collected_at", "seniority", "skills_languages", F.col("n_versions").cast("bigint"))
+
+
+def salary_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """What a job title pays in each country and city."""
+    return rep.salary_estimates(read_table(spark, root, "bronze_offers"))
+
+
+def application_targets(spark: SparkSession, root: str, min_score: float = 7.0) -> DataFrame:
+    """Companies worth an application, with their best offer and the address to write to."""
+    t = silver_tables(spark, root)
+    return rep.application_targets(t["offers"], t["relevancy"], t["companies"], t["contacts"], min_score)
+
+
+def chat_filter_summary(spark: SparkSession, root: str, spec: flt.FilterSpec | None = None, as_of=None) -> DataFrame:
+    """Summary of the offers that pass a chat request, whose cities are first settled against its countries."""
+    spec = spec or flt.FilterSpec(cities=["Buenos Aires"], countries=["Chile"], max_days=None)
+    offers = serving(spark, root)
+    places = srv.city_country(offers)
+    spec = flt.settle_cities(spec, places)
+    passing = flt.filter_offers(offers, srv.keyword_index(offers) if spec.search else None, spec, as_of, places)
+    if passing.isEmpty():
+        return spark.createDataFrame([("offers", "", 0.0)], "metric string, item string, value double")
+    return rep.pool_summary(passing)

@@ -99,36 +99,22 @@ def normalize_languages(spark: SparkSession, root: str) -> DataFrame:
                       .alias("language_codes"))
 
 
-def _language_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Trigram language profiles learned from the labelled documents table."""
-    from vacantia.operators import languages
-    return languages.train_profiles(read_table(spark, root, "documents"), "text", "lang")
-
-
 def detect_languages(spark: SparkSession, root: str) -> DataFrame:
-    """Language of each bronze description (NULL under 20 characters), by trigram profiles."""
+    """Language of each bronze description; NULL under 20 characters."""
     from vacantia.operators import languages
-    b = _bronze(spark, root).select("id_job", "offer_description").distinct()
-    found = languages.detect(b, _language_profiles(spark, root), "id_job", "offer_description")
-    out = b.join(found, "id_job", "left")
-    return out.select("id_job", F.col("lang").alias("language"), F.round("score", 3).alias("log_likelihood"))
+    return _bronze(spark, root).select("id_job", languages.word_vote(F.col("offer_description")).alias("language"))
 
 
 def detector_agreement(spark: SparkSession, root: str) -> DataFrame:
-    """Three detectors per offer (trigram profile of the description, stop-word vote on the description, trigram
-    profile of the title), their majority label, the detectors that disagree with it, and whether the description's
-    profile label alone confirms the majority."""
+    """Three detectors per offer (frequent words and word endings of the description, frequent words of the title),
+    their majority label, the detectors that disagree with it, and whether the description's words confirm it."""
     from vacantia.operators import languages
-    profiles = _language_profiles(spark, root)
     b = latest_per_key(_bronze(spark, root), ["id_job"], [F.col("collected_at").desc(),
                                                            F.col("offer_url").asc_nulls_last()])
-    desc = languages.detect(b.select("id_job", "offer_description"), profiles, "id_job", "offer_description") \
-        .select("id_job", F.col("lang").alias("profile_description"))
-    title = languages.detect(b.select("id_job", "job_title"), profiles, "id_job", "job_title") \
-        .select("id_job", F.col("lang").alias("profile_title"))
-    df = b.select("id_job", languages.stopword_vote(F.col("offer_description")).alias("stopwords_description")) \
-        .join(desc, "id_job", "left").join(title, "id_job", "left")
-    names = ["profile_description", "stopwords_description", "profile_title"]
+    names = ["words_description", "endings_description", "words_title"]
+    df = b.select("id_job", languages.word_vote(F.col("offer_description")).alias(names[0]),
+                  languages.ending_vote(F.col("offer_description")).alias(names[1]),
+                  languages.word_vote(F.col("job_title")).alias(names[2]))
     labels = F.array(*[F.struct(F.lit(n).alias("detector"), F.col(n).alias("label")) for n in names])
     known = F.filter(labels, lambda x: x["label"].isNotNull())
     counts = F.transform(known, lambda x: F.struct(
@@ -141,7 +127,7 @@ def detector_agreement(spark: SparkSession, root: str) -> DataFrame:
         F.transform(F.filter(F.array(*[F.struct(F.lit(n).alias("d"), F.col(n).alias("l")) for n in names]),
                              lambda x: x["l"].isNotNull() & (x["l"] != F.col("majority"))),
                     lambda x: x["d"]).alias("disagreeing"),
-        (F.col("profile_description") == F.col("majority")).alias("description_confirms"))
+        (F.col("words_description") == F.col("majority")).alias("description_confirms"))
 
 
 def merge_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -149,8 +135,7 @@ def merge_languages(spark: SparkSession, root: str) -> DataFrame:
     from vacantia.operators import languages
     offers = read_table(spark, root, "silver_offers")
     one = latest_per_key(offers, ["id_offer"], [F.col("collected_at").desc(), F.col("offer_url").asc_nulls_last()])
-    found = languages.detect(one.select("id_offer", "offer_description"), _language_profiles(spark, root),
-                             "id_offer", "offer_description").select("id_offer", F.col("lang").alias("detected"))
+    found = one.select("id_offer", languages.word_vote(F.col("offer_description")).alias("detected"))
     req = read_table(spark, root, "silver_requirements").join(found, "id_offer", "left")
     return req.select("id_offer", "collected_at", "offer_languages", "detected",
                       languages.merge_language(F.col("offer_languages"), F.col("detected")).alias("merged_languages"))
@@ -164,7 +149,7 @@ def _scoring_input(spark: SparkSession, root: str) -> DataFrame:
     cmap = countries.agg(F.map_from_entries(F.collect_list(F.struct("alias", "name")))).scalar()
     df = b.withColumn("_index", index).withColumn("_cmap", cmap)
     return df.select(
-        "id_job", "job_title", "offer_description", "city",
+        "id_job", "job_title", "offer_description", "company", "company_website", "city",
         F.transform(en.found_skills(F.concat_ws("\n", t, d), F.col("_index")), lambda a: a["name"]).alias("skills"),
         F.try_element_at(F.col("_cmap"), F.col("country")).alias("country_name"),
         en.remote_from_text(t, d, F.col("is_remote")).alias("remote"),
@@ -206,7 +191,7 @@ def extract_structured(spark: SparkSession, root: str) -> DataFrame:
     (with the offline keyword model standing in for a hosted one)."""
     from vacantia.operators import model
     return model.extract_structured(_bronze(spark, root), ["job_title", "contract_type"],
-                                    "struct<seniority:string, contract_type:string>", model.keyword_model, "id_job")
+                                    "seniority string, contract_type string", model.keyword_model, "id_job")
 
 
 def enrich_offers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -215,7 +200,7 @@ def enrich_offers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     pending = hl.pending_enrichment(_bronze(spark, root), read_table(spark, root, "staged_offers"))
     return chain(pending, read_table(spark, root, "user_profiles"), lookup(spark, root, "place"),
                  lookup(spark, root, "locality"), lookup(spark, root, "skill"), lookup(spark, root, "country"),
-                 _language_profiles(spark, root), as_of)
+                 as_of)
 
 
 def stream_enrichment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -231,13 +216,15 @@ def stream_enrichment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     profiles = read_table(spark, root, "user_profiles")
     places, localities = lookup(spark, root, "place"), lookup(spark, root, "locality")
     skills, countries = lookup(spark, root, "skill"), lookup(spark, root, "country")
-    # Learned once and stored, so every micro-batch reads the small profile table instead of relearning it.
-    _language_profiles(spark, root).write.parquet(f"{base}/language_profiles")
-    lang_profiles = spark.read.parquet(f"{base}/language_profiles")
 
     def enrich(pending):
-        return chain(pending, profiles, places, localities, skills, countries, lang_profiles, as_of)
+        return chain(pending, profiles, places, localities, skills, countries, as_of)
     q = start_enrichment_stream(spark, f"{base}/bronze", bronze.schema, enrich, read_table(spark, root, "staged_offers"),
                                 f"{base}/staged", f"{base}/silver", silver_tables(spark, root), f"{base}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{base}/staged").select("id_offer", "llm_model", "collected_at", "raw_result")
+
+
+def required_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Languages that each offer's description explicitly asks applicants to speak."""
+    return _bronze(spark, root).select("id_job", en.asked_languages("offer_description").alias("languages"))
