@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacantia.functions.dates import ts_lit, whole_days_between
@@ -29,18 +29,19 @@ def top_skills(serving: DataFrame, limit: int = 15) -> DataFrame:
     return top_n(counts, order, limit).select("rank", "keyword", "category", "mentions")
 
 
-def facet_options(serving: DataFrame, postings: DataFrame) -> DataFrame:
+def facet_options(serving: DataFrame) -> DataFrame:
     """(facet, value) pairs offered by the filter widgets, plus integer score bounds ('0' and '10' when unscored)."""
-    facets = serving.select(F.explode(F.array(
-        F.struct(F.lit("contract").alias("facet"), F.col("contract_type").alias("value")),
-        F.struct(F.lit("city").alias("facet"), F.col("city").alias("value")),
-        F.struct(F.lit("seniority").alias("facet"), F.col("seniority").alias("value")),
-        F.struct(F.lit("company").alias("facet"), F.col("company_name").alias("value")),
-        F.struct(F.lit("country").alias("facet"), F.col("country_full").alias("value")),
-    )).alias("f")).select("f.facet", "f.value")
-    langs = serving.select(F.lit("language").alias("facet"), F.explode("offer_languages_full").alias("value"))
-    kws = postings.select(F.lit("keyword").alias("facet"), F.col("keyword").alias("value"))
-    values = facets.unionByName(langs).unionByName(kws).where(F.col("value").isNotNull()).distinct()
+    single = {"contract": "contract_type", "city": "city", "seniority": "seniority", "company": "company_name",
+              "country": "country_full"}
+
+    def choice(facet: str, value: Column) -> Column:
+        return F.struct(F.lit(facet).alias("facet"), value.alias("value"))
+    keywords = F.transform("all_keywords", lambda x: choice("keyword", F.nullif(F.lower(strip_ws(x)), F.lit(""))))
+    facets = F.concat(F.array(*[choice(facet, F.col(c)) for facet, c in single.items()]),
+                      F.transform(F.coalesce("offer_languages_full", F.array().cast("array<string>")),
+                                  lambda x: choice("language", x)),
+                      F.coalesce(keywords, F.array().cast("array<struct<facet:string,value:string>>")))
+    values = serving.select(F.explode(facets).alias("f")).select("f.*").where("value is not null").distinct()
     bounds = serving.agg(
         F.coalesce(F.floor(F.min("score_relevancy")), F.lit(0)).cast("bigint").cast("string").alias("score_min"),
         F.coalesce(F.ceil(F.max("score_relevancy")), F.lit(10)).cast("bigint").cast("string").alias("score_max"))
@@ -71,7 +72,9 @@ def map_groups(serving: DataFrame, label_size: int = 8, with_ids: bool = True) -
     located = serving.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     keys = ["latitude", "longitude"]
     stats = located.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_offers"),
-                                       F.avg("score_relevancy").alias("mean_score"))
+                                       F.avg("score_relevancy").alias("mean_score"),
+                                       (F.array_join(F.sort_array(F.collect_list("job_id")), ",") if with_ids
+                                        else F.lit(None).cast("string")).alias("job_ids"))
     w = Window.partitionBy(*keys).orderBy("job_id")
     firsts = (located.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= label_size)
               .groupBy(*keys)
@@ -80,11 +83,6 @@ def map_groups(serving: DataFrame, label_size: int = 8, with_ids: bool = True) -
     out = stats.join(firsts, keys).withColumn(
         "label", F.concat(F.array_join(F.col("_l.t"), "; "),
                           F.when(F.col("n_offers") > label_size, F.lit("; ...")).otherwise(F.lit(""))))
-    if with_ids:
-        ids = located.groupBy(*keys).agg(F.array_join(F.sort_array(F.collect_list("job_id")), ",").alias("job_ids"))
-        out = out.join(ids, keys)
-    else:
-        out = out.withColumn("job_ids", F.lit(None).cast("string"))
     return out.select("latitude", "longitude", "n_offers", "job_ids", "mean_score", "label")
 
 
@@ -159,20 +157,16 @@ def pool_summary(serving: DataFrame) -> DataFrame:
         F.struct(F.lit(m).alias("metric"), F.lit("").alias("item"), F.col(m).alias("value"))
         for m in ["offers", "companies", "mean_score", "remote", "onsite"]])).alias("r")).select("r.*")
 
-    def leaders(col, metric, n):
-        counts = (serving.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("item"))
-                  .agg(F.count(F.lit(1)).cast("double").alias("value")))
-        if n is None:
-            return counts.select(F.lit(metric).alias("metric"), "item", "value")
-        top = counts.orderBy(F.col("value").desc(), F.col("item").asc()).limit(n)
-        return top.select(F.lit(metric).alias("metric"), "item", "value")
-
-    parts = [scalars, leaders("seniority", "seniority", None), leaders("country_full", "country", 3),
-             leaders("city", "city", 3), leaders("company_name", "company", 5)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # How many leading items each metric shows; every seniority is listed.
+    shown = {"seniority": ("seniority", None), "country": ("country_full", 3), "city": ("city", 3),
+             "company": ("company_name", 5)}
+    items = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(c).alias("item"), F.lit(n).cast("int").alias("most"))
+                      for m, (c, n) in shown.items()])
+    counts = (serving.select(F.explode(items).alias("i")).select("i.*").where("item is not null")
+              .groupBy("metric", "item", "most").agg(F.count("*").cast("double").alias("value")))
+    place = F.row_number().over(Window.partitionBy("metric").orderBy(F.desc("value"), "item"))
+    leaders = counts.withColumn("place", place).where("most is null or place <= most")
+    return scalars.unionByName(leaders.select("metric", "item", "value"))
 
 
 def top_offers(filtered: DataFrame, by: str = "score", ascending: bool = False, limit: int = 5,

@@ -104,8 +104,7 @@ def search_offers(spark: SparkSession, root: str, text: str = "python spark") ->
 
 
 def facet_options(spark: SparkSession, root: str) -> DataFrame:
-    sv = serving(spark, root)
-    return rep.facet_options(sv, srv.keyword_index(sv))
+    return rep.facet_options(serving(spark, root))
 
 
 def headline_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
