@@ -37,8 +37,8 @@ ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
                "th": {"td", "th"}, "option": {"option"}}
 # Words in class, id and role attributes that mark an element as something other than the article.
 CHROME_NAMES = frozenset(
-    "ad ads advert advertisement adverts adsense banner breadcrumb breadcrumbs comment comments commentlist complementary "
-    "consent contentinfo cookie cookies disclaimer disqus footer gdpr header "
+    "ad ads advert advertisement adverts adsense banner breadcrumb breadcrumbs comment comments commentlist "
+    "complementary consent contentinfo cookie cookies disclaimer disqus footer gdpr header "
     "login masthead menu modal nav navbar "
     "navigation newsletter notice pagination pager popup promo promoted promotion recommended related replies respond "
     "search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
