@@ -4,7 +4,8 @@ Per offer (the newest bronze row of each id): the newest profile is attached; an
 the offer's text (only if grounded in it), and a still-invalid one is staged without further enrichment. The rest
 get a place (with one retry and a city-centre fallback), region and country from the nearest locality when the
 place gave coordinates, seniority, contract and remote mode, the description's language merged into the languages
-that the offer asks for, contacts, skills, and relevancy scores. The state is written as JSON with the model name, ready for staging.
+that the offer asks for, contacts, skills, and relevancy scores. The state is written as JSON with the model
+name, ready for staging.
 """
 
 from __future__ import annotations

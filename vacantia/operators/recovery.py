@@ -22,7 +22,8 @@ AGENCY_NAMES = r"(?iu)staffing|recruit|talent|headhunt|empleos|selecci[oó]n de
 def word_runs(text: Column, longest: int) -> Column:
     """For every length up to `longest`, the runs of that many words in a text, in order of their first word."""
     words = F.trim(alnum_words(text))
-    return F.array(*[F.regexp_extract_all(words, F.lit(rf"(?<!\S)(?=(\S+(?: \S+){{{n}}}))"), 1) for n in range(longest)])
+    patterns = [F.lit(rf"(?<!\S)(?=(\S+(?: \S+){{{more}}}))") for more in range(longest)]
+    return F.array(*[F.regexp_extract_all(words, pattern, 1) for pattern in patterns])
 
 
 def named_terms(texts: DataFrame, terms: DataFrame, longest: int = 6) -> DataFrame:
@@ -30,11 +31,12 @@ def named_terms(texts: DataFrame, terms: DataFrame, longest: int = 6) -> DataFra
 
     `texts` has text_id and text; `terms` has name, category and term, with names of up to `longest` words. Both sides
     meet in a join on the words, so neither has to fit in one task."""
-    found = texts.dropDuplicates(["text_id"]).select("text_id", F.explode(word_runs(F.col("text"), longest)).alias("runs"))
+    found = texts.dropDuplicates(["text_id"]).select(
+        "text_id", F.explode(word_runs(F.col("text"), longest)).alias("runs"))
     known = terms.select(F.trim(alnum_words("name")).alias("run"), "category", "term").where("run != ''")
     order = F.struct(F.length("run"), -F.col("place"), "term")
-    return found.select("text_id", F.posexplode("runs").alias("place", "run")).join(known, "run").groupBy("text_id", "category").agg(
-        F.max_by("term", order).alias("term"))
+    named = found.select("text_id", F.posexplode("runs").alias("place", "run")).join(known, "run")
+    return named.groupBy("text_id", "category").agg(F.max_by("term", order).alias("term"))
 
 
 def recover_company(offers: DataFrame, places: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from vacantia.operators.staging import weighted_total
 ENGLISH_LEVEL_SCORES = {"C2": 10.0, "C1": 10.0, "B2": 7.5, "B1": 3.0, "A2": 3.0, "A1": 1.0}
 ENGLISH_LEVEL = r"(?iu)(?:ingl[eéê]s|english)\P{L}{1,3}(?:nivel |level |n[ií]vel )?([abc][12])"
 # Words that state a level of experience in a profile, beyond those of offer titles.
-PROFILE_LEVELS = [("mid", ["mid level", "mid-level", "intermediate level"]), ("junior", ["entry level", "recien titulado"])]
+PROFILE_LEVELS = [("mid", ["mid level", "mid-level", "intermediate level"]),
+                  ("junior", ["entry level", "recien titulado"])]
 LEVELS = {"junior": 0, "mid": 1, "senior": 2}
 # Words of the work modes in a profile, and title words that name no profession.
 REMOTE, ONSITE = ["remoto", "remota", "remote", "home office"], ["presencial", "on-site", "onsite"]
@@ -65,7 +66,8 @@ def score_columns(profile: Column) -> dict[str, Column]:
         "score_location": F.when(remote | mentions(profile, F.col("city")), 10.0)
         .when(mentions(profile, F.col("country_name")), 6.0)
         .when(F.col("city").isNotNull() | F.col("country_name").isNotNull(), 0.0),
-        "score_language": F.when(~needs_english, 10.0).otherwise(F.coalesce(F.try_element_at(known, english), F.lit(0.0))),
+        "score_language": F.when(~needs_english, 10.0).otherwise(
+            F.coalesce(F.try_element_at(known, english), F.lit(0.0))),
         "score_seniority": F.when(apart == 0, 10.0).when(apart == 1, 5.0).when(apart == 2, 0.0),
         "score_work_mode": F.when(modes[0] | modes[1] | modes[2], F.when(fits & usual, 10.0).when(fits | usual, 5.0)
                                   .otherwise(0.0)),
@@ -77,6 +79,7 @@ def score_offers(offers: DataFrame, profile: Column) -> DataFrame:
     """Offers with the seven scores, the explanation and the weighted total. Expects columns job_title,
     offer_description, company, company_website, skills (canonical names), city, country_name, remote and contract."""
     scored = offers.withColumns(score_columns(profile))
-    parts = [F.concat(F.lit(c.removeprefix("score_").replace("_", " ") + " "), F.coalesce(F.col(c).cast("string"), F.lit("n/a")))
-             for c in CRITERIA]
+    names = [c.removeprefix("score_").replace("_", " ") for c in CRITERIA]
+    parts = [F.concat(F.lit(f"{name} "), F.coalesce(F.col(c).cast("string"), F.lit("n/a")))
+             for name, c in zip(names, CRITERIA)]
     return scored.withColumn("explanation", F.concat_ws(", ", *parts)).withColumn("score_relevancy", weighted_total())
