@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.dates import posted_at, ts_lit
 from vacantia.functions.json_text import flatten_rich_text
 from vacantia.operators import ingest as ing
+from vacantia.operators import search_pages
 from vacantia.operators.writes import read_snapshot, write_snapshot
 from vacantia.session import scratch_dir
 from vacantia.sources.tables import read_table
@@ -27,6 +28,24 @@ def read_landing_records(spark: SparkSession, root: str) -> DataFrame:
         "block_id", "file_key", "file_mtime", "source", "block_no", "record_no", "params", "record")
 
 
+def fetch_search_pages(spark: SparkSession, root: str, max_pages: int | None = 10, max_age_days: int = 2) -> DataFrame:
+    """Page through every configured search against the recorded API answers and write the pages as landing files.
+
+    Returns one row per request with its parameters, answer and outcome."""
+    base = scratch_dir(spark, "search_pages")
+    answers = search_pages.recorded_answers(read_table(spark, root, "api_pages"))
+    fetched = search_pages.fetch_pages(read_table(spark, root, "search_queries"), answers, f"{base}/pages", max_pages,
+                                       max_age_days)
+    ing.write_landing(search_pages.landing_blocks(fetched), f"{base}/landing")
+    return fetched.select("query_id", "source", "run_ts", "page_no", "token", "params", "http_status", "n_records",
+                          "outcome", "body")
+
+
+def page_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every job, place and salary record inside the recorded API answers, one row each."""
+    return search_pages.page_records(read_table(spark, root, "api_pages"))
+
+
 def new_landing_files(spark: SparkSession, root: str) -> DataFrame:
     out = ing.new_landing_files(_blocks(spark, root), read_table(spark, root, "ingest_ledger"))
     return out.select("file_id", "file_key", "file_mtime", "source", "n_blocks")
