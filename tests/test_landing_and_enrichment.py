@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from vacantia.functions.dates import parse_rfc2822
 from vacantia.functions.json_text import json_array, python_json_style, salvage_list
 from vacantia.functions.text import match_score
-from vacantia.operators import enrichment, geo, ingest, languages, model, recovery, reports, scoring
+from vacantia.operators import enrichment, geo, ingest, languages, model, recovery, reports, scoring, warehouse
 from vacantia.plans.refresh import WarehousePlace, refresh, start_place, GROWING, REPLACED
 from vacantia.session import scratch_dir
-from vacantia.sources.tables import read_table
-from vacantia.streaming.silver import latest_snapshot
+from vacantia.sources.tables import read_table, silver_tables
+from vacantia.streaming.silver import SILVER, current_tables, start_silver_stream, table_before
 
 WHEN = datetime(2026, 1, 5)
 
@@ -173,9 +173,29 @@ def test_a_second_refresh_changes_nothing(spark, sf0001):
 
 
 def test_an_unreadable_silver_table_is_not_taken_for_a_missing_one(spark, tmp_path):
-    initial = spark.createDataFrame([("x",)], "id string")
-    assert latest_snapshot(spark, str(tmp_path), "offers", 1, initial).count() == 1
+    initial = spark.createDataFrame([("x",)], "id_offer string")
+    assert table_before(spark, str(tmp_path), "offers", 1, initial).count() == 1
     (tmp_path / "offers" / "batch_id=0").mkdir(parents=True)
     (tmp_path / "offers" / "batch_id=0" / "part-0.parquet").write_text("not a Parquet file")
     with pytest.raises(Exception):
-        latest_snapshot(spark, str(tmp_path), "offers", 1, initial).count()
+        table_before(spark, str(tmp_path), "offers", 1, initial).count()
+
+
+def test_a_restarted_silver_stream_equals_whole_table_transfers(spark, sf0001):
+    base, initial = scratch_dir(spark, "restarted"), silver_tables(spark, sf0001)
+    staged = read_table(spark, sf0001, "staged_offers").cache()
+    halves = [staged.where(F.crc32("id_offer") % 3 != 0), staged.where(F.crc32("id_offer") % 2 == 0)]  # they overlap
+    expected = dict(initial)
+    for half in halves:
+        half.coalesce(1).write.mode("append").parquet(f"{base}/staged")
+        start_silver_stream(spark, f"{base}/staged", staged.schema, initial, f"{base}/silver",
+                            f"{base}/checkpoint").awaitTermination()
+        done = warehouse.transfer(half, *(expected[t] for t in (
+            "companies", "locations", "offers", "requirements", "relevancy", "contacts")))
+        expected = {t: done[t].checkpoint() for t in SILVER}
+    for table, rows in current_tables(spark, f"{base}/silver", initial).items():
+        want = expected[table].select(*rows.columns)
+        assert rows.exceptAll(want).count() == 0 == want.exceptAll(rows).count(), table
+        assert rows.count() > initial[table].count() or table in ("companies", "locations", "contacts")
+    written = spark.read.parquet(f"{base}/silver/companies").count()
+    assert written < initial["companies"].count()

@@ -14,7 +14,7 @@ from vacantia.operators import staging as stg
 from vacantia.operators import warehouse as wh
 from vacantia.operators.gold import build_gold_offers as gold_join
 from vacantia.operators.writes import read_snapshot, write_snapshot
-from vacantia.session import scratch_dir
+from vacantia.session import checkpoint_dir, scratch_dir
 from vacantia.sources.tables import read_table, silver_tables
 
 GOLD_STALE_HOURS = 5
@@ -109,7 +109,8 @@ def transfer_staging_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Run the six silver builds in order, write each resulting table as a snapshot, and report row counts."""
     t = silver_tables(spark, root)
     staged = read_table(spark, root, "staged_offers")
-    rows = wh.staged_fields(staged)
+    checkpoint_dir(spark)
+    rows = wh.staged_fields(staged).checkpoint()  # six builds read it; the documents are parsed once
     comp = _snapshot(spark, wh.build_companies(rows, t["companies"]), "silver_companies")
     loc = _snapshot(spark, wh.build_locations(rows, comp, t["locations"]), "silver_locations")
     new_offers = _snapshot(spark, wh.build_offers(rows, comp, loc, t["offers"]), "silver_offers_inserted")

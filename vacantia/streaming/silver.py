@@ -1,21 +1,24 @@
 """Staging to silver, and bronze to staging, as file streams.
 
-Each micro-batch runs the silver builds over its newly staged rows against the silver tables as the previous batch
-left them, and writes every resulting table to a folder named by its batch id (replaced if the batch is replayed).
-The current silver table is always the snapshot of the greatest committed batch id, so a restart resumes from the
-checkpoint and never applies a batch twice.
+Each micro-batch runs the silver builds over its newly staged rows and writes only the rows it added or changed, to a
+folder named by its batch id (replaced if the batch is replayed). A silver table is the initial table with every key
+that a batch wrote taken from the newest such batch, so a restart resumes from the checkpoint and never applies a batch
+twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from vacantia.operators import warehouse as wh
+from vacantia.operators.writes import replace_keys
+from vacantia.session import checkpoint_dir
 from vacantia.sources.tables import folder_exists
 
-SILVER = ("companies", "locations", "offers", "requirements", "relevancy", "contacts")
+SILVER = {"companies": "id_company", "locations": "id_location", "offers": "id_offer", "requirements": "id_offer",
+          "relevancy": "id_offer", "contacts": "email"}  # each table and its key
 
 
 def batches_so_far(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -24,27 +27,43 @@ def batches_so_far(spark: SparkSession, path: str, like: DataFrame) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, out: str, table: str, before: int, initial: DataFrame) -> DataFrame:
-    """The table as the last batch before `before` wrote it, or the initial table if none did.
+def table_before(spark: SparkSession, out: str, table: str, batch_id: int, initial: DataFrame) -> DataFrame:
+    """The table as the batches before `batch_id` left it.
 
     A table that is there but cannot be read fails the batch; it never counts as missing."""
     if not folder_exists(spark, f"{out}/{table}"):
         return initial
-    snaps = batches_so_far(spark, f"{out}/{table}", initial)
-    last = snaps.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return initial
-    return snaps.where(F.col("batch_id") == last).drop("batch_id")
+    newest = F.rank().over(Window.partitionBy(SILVER[table]).orderBy(F.desc("batch_id")))
+    written = batches_so_far(spark, f"{out}/{table}", initial).where(F.col("batch_id") < batch_id)
+    changes = written.withColumn("_age", newest).where("_age = 1").select(*initial.columns)
+    return replace_keys(initial, changes, [SILVER[table]])
 
 
 def transfer_batch(spark: SparkSession, staged: DataFrame, batch_id: int, out: str,
                    initial: dict[str, DataFrame]) -> None:
-    current = {t: latest_snapshot(spark, out, t, batch_id, initial[t]) for t in SILVER}
-    result = wh.transfer(staged, current["companies"], current["locations"], current["offers"],
-                         current["requirements"], current["relevancy"], current["contacts"])
-    for t in SILVER:
-        result[t].write.mode("overwrite").parquet(f"{out}/{t}/batch_id={batch_id}")
-    result["outcomes"].write.mode("overwrite").parquet(f"{out}/outcomes/batch_id={batch_id}")
+    """Run the six silver builds for one batch; each sees the tables with the changes of the builds before it."""
+    checkpoint_dir(spark)
+    rows = wh.staged_fields(staged).checkpoint()
+    old = {t: table_before(spark, out, t, batch_id, initial[t]) for t in SILVER}
+
+    def store(table: str, changes: DataFrame) -> DataFrame:
+        path = f"{out}/{table}/batch_id={batch_id}"
+        changes.write.mode("overwrite").parquet(path)
+        return spark.read.schema(changes.schema).parquet(path)
+
+    def updated(table: str, built: DataFrame) -> DataFrame:
+        before = old[table].select(*built.columns)
+        return replace_keys(before, store(table, built.exceptAll(before)), [SILVER[table]])
+
+    companies = updated("companies", wh.build_companies(rows, old["companies"]))
+    locations = updated("locations", wh.build_locations(rows, companies, old["locations"]))
+    added = store("offers", wh.build_offers(rows, companies, locations, old["offers"]))
+    offers = old["offers"].select("id_offer").union(added.select("id_offer"))
+    # These two builds replace all rows of an offer, so over an empty table they give just the changes.
+    store("requirements", wh.build_requirements(rows, offers, initial["requirements"].limit(0)))
+    store("relevancy", wh.build_relevancy(rows, offers, initial["relevancy"].limit(0)))
+    updated("contacts", wh.build_contacts(rows, companies, locations, old["contacts"]))
+    store("outcomes", wh.transfer_outcomes(staged, old["offers"], added))
 
 
 def start_silver_stream(spark: SparkSession, staged_dir: str, staged_schema, initial: dict[str, DataFrame], out: str,
@@ -58,7 +77,7 @@ def start_silver_stream(spark: SparkSession, staged_dir: str, staged_schema, ini
 
 
 def current_tables(spark: SparkSession, out: str, initial: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {t: latest_snapshot(spark, out, t, 1 << 62, initial[t]) for t in SILVER}
+    return {t: table_before(spark, out, t, 1 << 62, initial[t]) for t in SILVER}
 
 
 def start_enrichment_stream(spark: SparkSession, bronze_dir: str, bronze_schema, enrich, staged: DataFrame,
