@@ -74,12 +74,10 @@ def filter_cities(offers: DataFrame, cities: list[str], countries: list[str] | N
     out = offers.where(literal_contains_any("city", cities))
     if countries or city_map is None:
         return out
-    inferred = (city_map.where(F.col("city").isin(*cities)).select("country_full").distinct())
-    # An empty inferred set means no restriction: keep rows when the set is empty or the country is inside it.
-    n_inferred = inferred.agg(F.count(F.lit(1))).scalar()
-    allowed = out.join(inferred.withColumnRenamed("country_full", "_cf"),
-                       F.col("country_full").eqNullSafe(F.col("_cf")), "left_semi")
-    return allowed.unionByName(out.where(n_inferred == 0))
+    # At most one country per requested city; none found means no restriction.
+    known = F.coalesce("country_full", F.lit(""))
+    inferred = city_map.where(F.col("city").isin(*cities)).agg(F.collect_set(known)).scalar()
+    return out.where((F.size(inferred) == 0) | F.array_contains(inferred, known))
 
 
 def filter_languages(offers: DataFrame, names: list[str]) -> DataFrame:

@@ -52,13 +52,19 @@ def facet_options(serving: DataFrame) -> DataFrame:
 
 
 def headline_counts(filtered: DataFrame, serving: DataFrame) -> DataFrame:
-    """Offers and distinct companies after the filter and overall, in one row."""
-    f = filtered.agg(F.count(F.lit(1)).alias("offers_filtered"),
-                     F.countDistinct("company_name").alias("companies_filtered"))
-    t = serving.agg(F.count(F.lit(1)).alias("offers_total"), F.countDistinct("company_name").alias("companies_total"))
-    return f.select("offers_filtered", "companies_filtered",
-                    t.select("offers_total").scalar().alias("offers_total"),
-                    t.select("companies_total").scalar().alias("companies_total"))
+    """Offers and distinct companies after the filter and overall, in one row.
+
+    Both frames are counted per company first, so each is read once and only counts are shuffled."""
+    one, none = F.lit(1).alias("n"), F.lit(0).alias("n")
+    rows = (filtered.select("company_name", one, none.alias("of_all"))
+            .union(serving.select("company_name", none, one.alias("of_all"))))
+    by_company = rows.groupBy("company_name").agg(F.sum("n").alias("n"), F.sum("of_all").alias("of_all"))
+    named = F.col("company_name").isNotNull()
+    return by_company.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("offers_filtered"),
+        F.count_if(named & (F.col("n") > 0)).alias("companies_filtered"),
+        F.coalesce(F.sum("of_all"), F.lit(0)).alias("offers_total"),
+        F.count_if(named & (F.col("of_all") > 0)).alias("companies_total"))
 
 
 def map_groups(serving: DataFrame, label_size: int = 8, with_ids: bool = True) -> DataFrame:
