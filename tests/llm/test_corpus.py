@@ -111,6 +111,15 @@ def test_one_document_of_each_group_stays(spark, odd):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 5, 6, 7]
 
 
+def test_texts_with_null_or_shared_keys_stay(spark):
+    texts = [prose(i) for i in range(12)]
+    key = F.when(F.col("doc_id") % 3 == 1, 7).when(F.col("doc_id") % 3 == 0, F.col("doc_id"))
+    docs = frame(spark, texts + texts[:6] + [None, None]).withColumn("doc_id", key)
+    kept = simhash.keep_first(docs).collect()
+    assert sorted(r.text or "" for r in kept) == sorted(texts + [""])
+    assert {r.doc_id for r in kept if r.text == texts[0]} == {0}
+
+
 def test_token_counts_equal_the_library(spark, odd):
     from tokenizers import Tokenizer
     own, cache = Tokenizer.from_file(BPE), scratch_dir(spark, "counts")

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.llm.batches import ascii_words, map_rows
@@ -210,26 +210,35 @@ def components(links: DataFrame, max_steps: int = 60) -> DataFrame:
     raise RuntimeError(f"links did not settle in {max_steps} steps")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
-    """(doc_id, fingerprint, component_id): fingerprint in hexadecimal, and the smallest key of the linked group."""
-    checkpoint_dir(docs.sparkSession)
-    marked = add_fingerprints(docs, shingle, doc_id, text).checkpoint()
+def _group_keys(marked: DataFrame, radius: int) -> DataFrame:
+    """(fp, component_id): for each distinct fingerprint, the smallest key of its linked group."""
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
     roots = components(near_links(distinct.select("fp"), radius))
     member = distinct.join(roots, distinct.fp == roots.node, "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
     lowest = member.groupBy("root").agg(F.min("first").alias("component_id"))
-    group = member.join(lowest, "root").select("fp", "component_id")
-    return marked.join(group, "fp").select(
+    return member.join(lowest, "root").select("fp", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """(doc_id, fingerprint, component_id): fingerprint in hexadecimal, and the smallest key of the linked group."""
+    checkpoint_dir(docs.sparkSession)
+    marked = add_fingerprints(docs, shingle, doc_id, text).checkpoint()
+    return marked.join(_group_keys(marked, radius), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, radius: int = 2, doc_id: str = "doc_id",
                text: str = "text") -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest key, with all its columns."""
-    groups = near_duplicates(docs, shingle, radius, doc_id, text)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    one = F.row_number().over(Window.partitionBy(doc_id).orderBy(text))
-    kept = docs.join(first, doc_id, "left_semi").select(F.struct("*").alias("row"), one.alias("n"))
-    return kept.where("n = 1").select("row.*")
+    """One document of each near-duplicate group, the one with the smallest key, with all its columns.
+
+    Keys may be null or shared by different texts: a document is known by its key and its text together, and null
+    keys come last."""
+    checkpoint_dir(docs.sparkSession)
+    own = F.struct(F.col(doc_id).isNull().alias("unknown"), F.col(doc_id).alias("id"), F.md5(text).alias("digest"))
+    keyed = docs.select(own.alias("doc_id"), F.col(text).alias("text"))
+    first = _group_keys(add_fingerprints(keyed, shingle).checkpoint(), radius).select("component_id").distinct()
+    rows = docs.select(F.struct("*").alias("row"), own.alias("own"))
+    kept = rows.join(first, F.col("own") == F.col("component_id"), "left_semi")
+    return kept.dropDuplicates(["own"]).select("row.*")
