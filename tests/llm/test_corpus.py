@@ -54,6 +54,19 @@ def test_base_counts_and_line_rules():
     assert not quality_rules.measure("\n".join([prose(3, 60)] + [menu] * 40), quality_rules.LineRules())[-1]
 
 
+@pytest.mark.parametrize("line", [
+    "नदी के किनारे एक छोटा सा गाँव है, जहाँ लोग मिलकर खेती करते हैं।",
+    "இந்தியாவின் தென்பகுதியில் விவசாயிகள் நெற்பயிர்களைப் பயிரிடுகிறார்கள், குழந்தைகள் பள்ளிக்குச் செல்கிறார்கள்.",
+    "নদীর তীরে ছোট্ট গ্রামটিতে কৃষকেরা প্রতিদিন সকালে ধানক্ষেতে কাজ করেন।"])
+def test_vowel_signs_are_no_punctuation(line):
+    rules = quality_rules.LineRules()
+    assert rules.passes(line)
+    assert not rules.passes(" ".join(w + "!!!" for w in line.split()))
+    words = line.split()
+    text = "\n".join(" ".join(random.Random(i).sample(words, len(words))) for i in range(12))
+    assert quality_rules.measure(text, rules)[-3:] == (text, 0, True)
+
+
 def test_repeated_windows_count_each_word_once():
     assert quality_rules.repeated_window_words(b"a b c x a b c y".split()) == 6
     assert quality_rules.repeated_window_words(b"a a a a".split()) == 4

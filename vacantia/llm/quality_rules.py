@@ -3,6 +3,7 @@
 Three rules look at one line at a time:
 
 * punctuation: more than `max_marks_per_word` marks per word, and marks make up over `max_mark_share` of the line;
+  marks are punctuation and symbols, not the vowel signs and joiners that many scripts write as characters of their own;
 * navigation: at least `min_separator_share` of the line's words are menu separators such as `|`;
 * boilerplate: a short line with a licence, copyright, cookie or sign-up phrase.
 
@@ -15,6 +16,7 @@ words and is rejected.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,11 +47,16 @@ class LineRules:
     max_repeat_share: float = 0.5
     max_lost_share: float = 0.4
 
+    def over_marked(self, line: str, n_words: int) -> bool:
+        """Whether punctuation and symbols crowd out the words of a line."""
+        least = max(self.max_marks_per_word * n_words, self.max_mark_share * len(line))
+        found = MARK.findall(line)
+        return len(found) > least and sum(unicodedata.category(c)[0] in "PS" for c in found) > least
+
     def passes(self, line: str) -> bool:
         """Whether a line with at least one word is worth keeping."""
         words = line.split()
-        marks = len(MARK.findall(line))
-        if marks > self.max_marks_per_word * len(words) and marks > self.max_mark_share * len(line):
+        if self.over_marked(line, len(words)):
             return False
         if len(words) > 2 and sum(w in SEPARATORS for w in words) >= self.min_separator_share * len(words):
             return False
