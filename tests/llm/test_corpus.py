@@ -67,6 +67,23 @@ def test_vowel_signs_are_no_punctuation(line):
     assert quality_rules.measure(text, rules)[-3:] == (text, 0, True)
 
 
+def test_notices_go_and_prose_on_their_topics_stays():
+    notices = ["We use cookies to improve this site.", "Read our cookie policy.", "Copyright (c) 2020 Nobody", "© Nobody",
+               "Copyright 2021 Nobody Ltd.", "This work is licensed under the Made Up License.", "Terms of use | Privacy policy",
+               "Released under the Made Up License.", "Subscribe to our newsletter!", "Click here to read more.",
+               "Please enable JavaScript."]
+    prose_lines = ["Place each cookie on the tray and bake the cookies until golden.",
+                   "Copyright protects a work from the day it is written, and copyright law differs by country.",
+                   "A link that only says 'click here' tells the reader nothing about its target.",
+                   "Few households still subscribe to a daily paper, and fewer sign up for two.",
+                   "The company changed its privacy policy after the ruling.",
+                   "Songs released under the old contract stayed with the label."]
+    rules = quality_rules.LineRules()
+    assert [x for x in notices if rules.passes(x)] == []
+    assert [x for x in prose_lines if not rules.passes(x)] == []
+    assert quality_rules.measure("\n".join(prose_lines), rules)[-3:] == ("\n".join(prose_lines), 0, True)
+
+
 def test_repeated_windows_count_each_word_once():
     assert quality_rules.repeated_window_words(b"a b c x a b c y".split()) == 6
     assert quality_rules.repeated_window_words(b"a a a a".split()) == 4

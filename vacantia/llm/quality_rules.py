@@ -5,7 +5,7 @@ Three rules look at one line at a time:
 * punctuation: more than `max_marks_per_word` marks per word, and marks make up over `max_mark_share` of the line;
   marks are punctuation and symbols, not the vowel signs and joiners that many scripts write as characters of their own;
 * navigation: at least `min_separator_share` of the line's words are menu separators such as `|`;
-* boilerplate: a short line with a licence, copyright, cookie or sign-up phrase.
+* boilerplate: a short line with the wording of a licence, copyright, cookie or sign-up notice.
 
 A document is kept if its base counts pass (at least `min_words` words, no more than `max_repeat_share` of them inside
 repeated three-word windows) and the dropped lines hold at most `max_lost_share` of its characters. Everything works
@@ -30,9 +30,17 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 SEPARATORS = frozenset("| / > » › • · :: -".split())
 MARK = re.compile(r"[^\w\s]")
-BOILERPLATE = re.compile(
-    r"all rights reserved|licen[sc]ed under|released under the|copyright|\(c\) \d{4}|©|terms of (?:use|service)"
-    r"|privacy policy|cookie|enable javascript|subscribe to|sign up for|click here|lorem ipsum", re.IGNORECASE)
+# Whole phrases of notices; their topics (cookies, copyright, subscriptions) are also what articles are about.
+BOILERPLATE = re.compile("|".join([
+    r"all rights reserved|copyright (?:\(c\)|©|\d{4})|\(c\) \d{4}|© ?\d{4}|^\W*©",
+    r"(?:^\W*|\bthis (?:\w+ ){1,3}is )(?:licen[sc]ed|released) under",
+    r"\b(?:we|(?:web)?site|page) uses? cookies|\baccept (?:all |our )?cookies|\bcookie (?:policy|settings|preferences)",
+    r"\b(?:our|these) (?:terms of (?:use|service)|privacy policy)",
+    r"^\W*(?:(?:terms of (?:use|service)|privacy policy)(?: and\b)?\W*)+$",
+    r"\b(?:subscribe to|sign up for) (?:our|my|(?:the|this) (?:newsletter|channel|blog|feed|mailing list))\b",
+    r"^\W*click here|\bclick here (?:to|for)\b",
+    r"please enable javascript|enable javascript to (?:run|view|use|see|continue)",
+    r"lorem ipsum dolor"]), re.IGNORECASE)
 
 
 @dataclass(frozen=True)
