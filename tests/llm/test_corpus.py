@@ -255,6 +255,20 @@ def test_main_text_of_a_page(spark):
     assert rows == [(1, expected, len(expected)), (2, "", 0), (3, "", 0), (3, "plain", 5), (4, "", 0)]
 
 
+@pytest.mark.parametrize("wrapper", ['id="page" class="site no-sidebar"', 'class="header-fixed"', 'class="comments-closed"'])
+@pytest.mark.parametrize("title", ["h1", "h2"])
+def test_layout_wrappers_keep_their_article(wrapper, title):
+    body = f"<{title}>Fish</{title}><p>{prose(1)}</p><p>{prose(2)}</p>"
+    page = f"<body><div {wrapper}><div class='menu'>Home, about.</div><div>{body}</div></div><p>Made up.</p></body>"
+    assert main_text.main_text(page) == f"Fish\n{prose(1)}\n{prose(2)}"
+
+
+def test_long_comments_are_no_article():
+    remarks = "".join(f"<article class='comment-body'><p>{prose(i)}</p></article>" for i in range(9))
+    page = f"<div><article><h1>Fish</h1><p>{prose(20)}</p></article><div class='comments'>{remarks}</div></div>"
+    assert main_text.main_text(page) == f"Fish\n{prose(20)}"
+
+
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "ROWS", 100)
     monkeypatch.setattr(top_k, "QUERIES", 4)

@@ -1,7 +1,8 @@
 """Main text of web pages by tag-path ratios.
 
 A page becomes a row of text blocks, each with its path of elements from the root. Blocks inside elements that name
-themselves as menus, headers, footers, sidebars, notices, adverts, forms, scripts or reader comments are left out.
+themselves as menus, headers, footers, sidebars, notices, adverts, forms, scripts or reader comments are left out,
+unless they hold the article itself, as a layout wrapper of class `no-sidebar` does.
 For every path the mean text length and the mean number of punctuation marks are taken, smoothed along the page, and
 multiplied; paths that reach a share of the best value are content. The article is the element around the content
 blocks, and its text is all blocks in it that are content, headings, or not made of links.
@@ -43,17 +44,23 @@ CHROME_NAMES = frozenset(
     "navigation newsletter notice pagination pager popup promo promoted promotion recommended related replies respond "
     "search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
 ARTICLE_NAMES = frozenset("article post entry content main story".split())
+NOT_ARTICLE = frozenset("comment comments ad ads related".split())
+# Names that say where a part stands; the others say what it holds, which can be longer than the article beside it.
+PLACES = frozenset("banner breadcrumb breadcrumbs footer header masthead menu nav navbar navigation search sidebar "
+                   "toolbar widget".split())
 SHARE = 0.1
 
 
 @dataclass
 class Element:
-    """An open element: its tag, its path, its number and those of its parents, and whether it is page furniture."""
+    """An open element: its tag, its path, the numbers of its parents and its own, and whether its tag or a parent's is
+    page furniture. `named` has those of the numbers whose elements a name marks as furniture."""
 
     tag: str
     path: str
     parents: tuple[int, ...]
     chrome: bool
+    named: tuple[int, ...] = ()
 
 
 @dataclass
@@ -65,19 +72,46 @@ class Block:
     linked: int
 
 
-def is_chrome(tag: str, attributes: str, parent: Element) -> bool:
-    """Whether an element is furniture by its tag or by a word in its class, id or role."""
-    if tag in CHROME_TAGS and not (tag == "header" and re.search(r"/(?:article|main)\b", parent.path)):
-        return True
-    words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower())}
-    return bool(words & CHROME_NAMES) and not (tag in ("body", "html", "main", "article") or words & ARTICLE_NAMES
-                                               and not words & {"comment", "comments", "ad", "ads", "related"})
+def name_words(attributes: str) -> set[str]:
+    """The words in an element's class, id and role."""
+    return {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower())}
+
+
+def is_chrome(tag: str, parent: Element) -> bool:
+    """Whether an element is furniture by its tag."""
+    return tag in CHROME_TAGS and not (tag == "header" and re.search(r"/(?:article|main)\b", parent.path))
+
+
+def is_named_chrome(tag: str, words: set[str]) -> bool:
+    """Whether a word in its class, id or role marks an element as furniture."""
+    return bool(words & CHROME_NAMES) and not (
+        tag in ("body", "html", "main", "article") or words & ARTICLE_NAMES and not words & NOT_ARTICLE)
+
+
+def without_furniture(blocks: list[Block], landmarks: list[Element], own_text: set[int]) -> list[Block]:
+    """The blocks outside elements that a name marks as furniture, where the name can be right.
+
+    It is wrong for an element that holds the article: the longest `article` or `main`, its `h1` (any `h1` on a page
+    without those), or over half of the page's text. Parts in `own_text` may be that long beside an article."""
+    if not any(b.element.named for b in blocks):
+        return blocks
+    held: dict[int, int] = defaultdict(int)
+    for block in blocks:
+        for number in block.element.parents:
+            held[number] += len(block.text)
+    bodies = [e for e in landmarks if e.tag != "h1" and held[e.parents[-1]]]
+    article = max(bodies, key=lambda e: held[e.parents[-1]], default=None)
+    titles = [e for e in landmarks if e.tag == "h1" and (not article or article.parents[-1] in e.parents)]
+    layout = {n for e in [*titles, *([article] if article else [])] for n in e.parents}
+    layout |= {n for n, size in held.items() if 2 * size > held[0] and not (layout and n in own_text)}
+    return [b for b in blocks if layout.issuperset(b.element.named)]
 
 
 def read_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, without furniture."""
     root = Element("", "", (0,), False)
     stack, blocks, parts, linked, links, number = [root], [], [], 0, 0, 0
+    landmarks, own_text = [], set()
 
     def flush() -> None:
         nonlocal linked
@@ -122,10 +156,16 @@ def read_blocks(page: str) -> list[Block]:
             number += 1
             parent, own = stack[-1], NAMES.search(tag[3])
             label = name + ("." + own[1].strip("\"'").lower() if own else "")
+            words = name_words(tag[3]) if own else set()
+            named = (*parent.named, number) if is_named_chrome(name, words) else parent.named
             stack.append(Element(name, f"{parent.path}/{label}", (*parent.parents, number),
-                                 parent.chrome or is_chrome(name, tag[3], parent)))
+                                 parent.chrome or is_chrome(name, parent), named))
+            if name in ("article", "main", "h1") and not stack[-1].chrome and not words & NOT_ARTICLE:
+                landmarks.append(stack[-1])
+            if words & CHROME_NAMES - PLACES:
+                own_text.add(number)
     flush()
-    return blocks
+    return without_furniture(blocks, landmarks, own_text)
 
 
 def path_scores(blocks: list[Block]) -> np.ndarray:
