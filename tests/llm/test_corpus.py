@@ -263,6 +263,22 @@ def test_layout_wrappers_keep_their_article(wrapper, title):
     assert main_text.main_text(page) == f"Fish\n{prose(1)}\n{prose(2)}"
 
 
+@pytest.mark.parametrize("part", [
+    "<svg/>", "<svg width=1 />", "<object data=x>", "<select>", "<noscript>", "<svg>", "<math/>",
+    "<svg><style/><path d=x /><title>no</title></svg>", "<object>no<object>no</object>no</object>",
+    "<select><option>no<option>no</select>", "<noscript><p>no</p></noscript>"])
+def test_embedded_parts_do_not_cut_the_article(part):
+    page = f"<div><h1>Fish</h1><p>{prose(1)} {part} Then more.</p><p>{prose(2)}</p></div><div><svg></svg><object></object></div>"
+    assert main_text.main_text(page) == f"Fish\n{prose(1)} Then more.\n{prose(2)}"
+
+
+def test_formulas_keep_their_text():
+    formula = ("<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x = 2</annotation></semantics>"
+               "</math>")
+    page = f"<div><p>{prose(1)} Here {formula} holds.</p><p>{prose(2)}</p></div>"
+    assert main_text.main_text(page) == f"{prose(1)} Here x=2 holds.\n{prose(2)}"
+
+
 def test_long_comments_are_no_article():
     remarks = "".join(f"<article class='comment-body'><p>{prose(i)}</p></article>" for i in range(9))
     page = f"<div><article><h1>Fish</h1><p>{prose(20)}</p></article><div class='comments'>{remarks}</div></div>"

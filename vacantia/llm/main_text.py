@@ -8,8 +8,9 @@ multiplied; paths that reach a share of the best value are content. The article
 blocks, and its text is all blocks in it that are content, headings, or not made of links.
 
 Results in the corner cases: a null or empty page, or one without text, gives an empty text; broken markup is read as
-browsers do (a new block ends an open paragraph, unclosed elements end with their parent); pages of any length are read
-whole; repeated rows give repeated results.
+browsers do (a new block ends an open paragraph, unclosed elements end with their parent); the text after an embedded
+object, choice list or drawing that is never closed stays; pages of any length are read whole; repeated rows give
+repeated results.
 """
 
 from __future__ import annotations
@@ -29,9 +30,12 @@ TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>)""", re.DOTALL)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style title textarea noscript template iframe svg math object select".split())
+RAW = frozenset("script style title textarea iframe".split())  # no tags inside; all up to the closing tag is left out
+EMBEDDED = frozenset("noscript template svg object select annotation annotation-xml".split())  # left out if closed
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+                   "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 CHROME_TAGS = frozenset("nav header footer aside form menu dialog button".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -107,11 +111,38 @@ def without_furniture(blocks: list[Block], landmarks: list[Element], own_text: s
     return [b for b in blocks if layout.issuperset(b.element.named)]
 
 
+def raw_end(page: str, name: str, at: int) -> int:
+    """Where an element without inner tags ends; without a closing tag it takes the rest of the page."""
+    end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
+    return end.end() if end else len(page)
+
+
+def embedded_ends(page: str) -> dict[int, int]:
+    """For each embedded element closed before its parent ends, the end of its opening tag and of its closing tag."""
+    ends, stack, at = {}, [], 0
+    while tag := TAG.search(page, at):
+        at, name = tag.end(), (tag[2] or "").lower()
+        if not name or name in VOID or name in INLINE:
+            continue
+        if tag[1]:
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            if depth is not None:
+                ends[stack[depth][1]] = at
+                del stack[depth:]
+        elif tag[3].endswith("/") and (name == "svg" or any(x == "svg" for x, _ in stack)):
+            continue  # only drawings have elements that close themselves
+        elif name in RAW:
+            at = raw_end(page, name, at)
+        else:
+            stack.append((name, at))
+    return ends
+
+
 def read_blocks(page: str) -> list[Block]:
     """The page's non-empty text blocks in order, without furniture."""
     root = Element("", "", (0,), False)
     stack, blocks, parts, linked, links, number = [root], [], [], 0, 0, 0
-    landmarks, own_text = [], set()
+    landmarks, own_text, ends = [], set(), None
 
     def flush() -> None:
         nonlocal linked
@@ -134,9 +165,12 @@ def read_blocks(page: str) -> list[Block]:
             continue
         name, closing = tag[2].lower(), bool(tag[1])
         if name in RAW and not closing:
-            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
-        elif name == "br":
+            at = raw_end(page, name, at)
+        elif name in EMBEDDED:
+            if not closing and not (name == "svg" and tag[3].endswith("/")):
+                ends = embedded_ends(page) if ends is None else ends
+                at = ends.get(at, at)
+        elif name in ("br", "mtd"):
             parts.append(" ")
         elif name in INLINE:
             links = max(0, links + (-1 if closing else 1)) if name == "a" else links
