@@ -128,6 +128,16 @@ def test_employer_and_agency_are_told_apart(spark):
     assert found == {"a": ("Norte Consultores", "Sur Talent"), "b": (None, None)}
 
 
+def test_names_of_any_length_are_found(spark):
+    name = "Banco de Prueba e Inversiones del Norte y Sur S.A."
+    terms = spark.createDataFrame([(name, "bank", name), ("Banco de Prueba", "bank", "short"), ("Lima", "city", "Lima")],
+                                  "name string, category string, term string")
+    texts = spark.createDataFrame([(1, f"Lima: trabaja en el {name.upper()} hoy"), (2, name[:-5]), (3, None)],
+                                  "text_id long, text string")
+    found = {(r.text_id, r.category): r.term for r in recovery.named_terms(texts, terms).collect()}
+    assert found == {(1, "bank"): name, (1, "city"): "Lima", (2, "bank"): "short"}
+
+
 def test_best_place_matches_brute_force(spark):
     names = ["Acme", "ACME", "Acme Labs", "Beta", "Gamma Retail"]
     places = spark.createDataFrame([(i, n, None, " lima", 0.0, 0.0, None, None, None, None) for i, n in enumerate(names)], PLACES)

@@ -29,13 +29,23 @@ def word_runs(text: Column, longest: int) -> Column:
 def named_terms(texts: DataFrame, terms: DataFrame, longest: int = 6) -> DataFrame:
     """(text_id, category, term): the longest term of each category named in a text, then the earliest.
 
-    `texts` has text_id and text; `terms` has name, category and term, with names of up to `longest` words. Both sides
-    meet in a join on the words, so neither has to fit in one task."""
-    found = texts.dropDuplicates(["text_id"]).select(
-        "text_id", F.explode(word_runs(F.col("text"), longest)).alias("runs"))
-    known = terms.select(F.trim(alnum_words("name")).alias("run"), "category", "term").where("run != ''")
+    `texts` has text_id and text; `terms` has name, category and term. Both sides meet in a join on the words, so
+    neither has to fit in one task. Names of more than `longest` words meet the text by their first words, and the
+    text is then read on for the rest."""
+    texts = texts.dropDuplicates(["text_id"])
+    known = terms.select(F.trim(alnum_words("name")).alias("run"), "category", "term").where("run != ''").withColumn(
+        "head", F.substring_index("run", " ", longest))
+    runs = texts.select("text_id", F.explode(word_runs(F.col("text"), longest)).alias("runs")).select(
+        "text_id", F.posexplode("runs").alias("place", "head"))
+    short = runs.join(known.where("run = head"), "head")
+    heads = texts.select("text_id", F.posexplode(word_runs(F.col("text"), longest)[longest - 1]).alias("place", "head"))
+    begun = heads.join(known.where("run != head"), "head")
+    words = texts.select("text_id", F.split(F.trim(alnum_words("text")), " ").alias("words"))
+    there = F.slice("words", F.col("place") + 1, F.size(F.split("run", " ")))
+    long = begun.join(words, "text_id").where(F.array_join(there, " ") == F.col("run"))
+    columns = ["text_id", "category", "term", "run", "place"]
     order = F.struct(F.length("run"), -F.col("place"), "term")
-    named = found.select("text_id", F.posexplode("runs").alias("place", "run")).join(known, "run")
+    named = short.select(*columns).union(long.select(*columns))
     return named.groupBy("text_id", "category").agg(F.max_by("term", order).alias("term"))
 
 
