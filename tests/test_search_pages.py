@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vacantia.operators import ingest, search_pages
+from vacantia.plans.ingest import fetch_search_pages
 from vacantia.session import scratch_dir
 
 RUN = datetime(2026, 1, 5, 12)
@@ -76,6 +77,13 @@ def test_recorded_pages_are_followed_to_their_end(spark, searches, recorded):
     assert {r.status for r in batch["ledger"].collect()} == {"success"}
 
 
+def test_page_limit_leaves_cursors_alone(spark, searches, recorded, tmp_path):
+    searches.write.parquet(f"{tmp_path}/search_queries.parquet")
+    recorded.write.parquet(f"{tmp_path}/api_pages.parquet")
+    fetched = fetch_search_pages(spark, str(tmp_path), max_pages=1)
+    assert ends(fetched) == ENDS | {q: (1, "page limit") for q in (4, 5, 6)}
+
+
 def test_live_calls_give_the_same_pages(spark, searches):
     answers = ANSWERS
 

@@ -83,9 +83,12 @@ def live_answers(call: Callable[[str, dict, str | None], tuple[int, str]],
     return ask
 
 
-def judge_answers(answers: DataFrame, page_no: int, max_pages: int | None, max_age_days: int) -> DataFrame:
+def judge_answers(answers: DataFrame, page_no: int, max_pages: int | dict[str, int] | None,
+                  max_age_days: int) -> DataFrame:
     """Adds `n_records`, the `outcome` of each answer and the `next` token to ask for, NULL where paging ends.
 
+    `max_pages` holds for all sources, or for those it names; the others are followed to their end.
+
     Numbered paging also ends at the last page, at an empty page, and once a page's last dated job is older than
     `max_age_days` at the time of the run; that page is kept whole."""
     opened = open_answers(answers)
@@ -96,19 +99,23 @@ def judge_answers(answers: DataFrame, page_no: int, max_pages: int | None, max_a
     old = F.coalesce(posted < F.col("run_ts") - F.expr(f"interval {int(max_age_days)} days"), F.lit(False))
     ok = F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("records").isNotNull()
     more = F.when(numbered, F.lit(str(page_no + 1))).otherwise(F.col("cursor"))
+    if isinstance(max_pages, dict):
+        full = F.col("source").isin([source for source, most in max_pages.items() if page_no >= most])
+    else:
+        full = F.lit(max_pages is not None and page_no >= max_pages)
     outcome = (F.when(F.col("http_status").isNull(), "no answer").when(~ok, "failed")
                .when(numbered & (F.size("records") == 0), "empty page")
                .when(F.when(numbered, F.coalesce("pages", F.lit(1)) <= page_no).otherwise(more.isNull()), "last page")
                .when(numbered & old, "old offers")
                .when(F.array_contains("seen", more), "repeated cursor")
-               .when(F.lit(max_pages is not None and page_no >= max_pages), "page limit").otherwise("more"))
+               .when(full, "page limit").otherwise("more"))
     judged = opened.withColumn("outcome", outcome).withColumn("n_records", F.when(ok, F.size("records")).otherwise(0))
     return judged.select(*answers.columns, "n_records", "outcome",
                          F.when(F.col("outcome") == "more", more).alias("next"))
 
 
-def fetch_pages(queries: DataFrame, ask: Callable[[DataFrame], DataFrame], folder: str, max_pages: int | None = None,
-                max_age_days: int = 3) -> DataFrame:
+def fetch_pages(queries: DataFrame, ask: Callable[[DataFrame], DataFrame], folder: str,
+                max_pages: int | dict[str, int] | None = None, max_age_days: int = 3) -> DataFrame:
     """All pages of all queries, stored in `folder` (new or empty) by page number and read back.
 
     A query that fails keeps the pages it got; the failing answer is its last row, and `outcome` says why it ended."""

@@ -31,10 +31,12 @@ def read_landing_records(spark: SparkSession, root: str) -> DataFrame:
 def fetch_search_pages(spark: SparkSession, root: str, max_pages: int | None = 10, max_age_days: int = 2) -> DataFrame:
     """Page through every configured search against the recorded API answers and write the pages as landing files.
 
+    `max_pages` bounds the sources that number their pages; cursors are followed to their end.
     Returns one row per request with its parameters, answer and outcome."""
     base = scratch_dir(spark, "search_pages")
+    limits = None if max_pages is None else dict.fromkeys(search_pages.NUMBERED, max_pages)
     answers = search_pages.recorded_answers(read_table(spark, root, "api_pages"))
-    fetched = search_pages.fetch_pages(read_table(spark, root, "search_queries"), answers, f"{base}/pages", max_pages,
+    fetched = search_pages.fetch_pages(read_table(spark, root, "search_queries"), answers, f"{base}/pages", limits,
                                        max_age_days)
     ing.write_landing(search_pages.landing_blocks(fetched), f"{base}/landing")
     return fetched.select("query_id", "source", "run_ts", "page_no", "token", "params", "http_status", "n_records",
