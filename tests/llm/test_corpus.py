@@ -224,6 +224,15 @@ def test_languages_of_plain_sentences(spark, odd):
     assert nothing.predict(["some text"])[0] == ["und"]
 
 
+def test_a_rare_language_keeps_its_training_rows(spark):
+    assert language_id.rows_each([5, 1000, 400], 205) == 100 and language_id.rows_each([5, 9], 14) == 9
+    texts = ["the weather was good and they went to the market"] * 3000 + ["das Wetter war gut und sie gingen auf den Markt"] * 2
+    docs = frame(spark, texts, {3000: "de", 3001: "de"})
+    model = language_id.fit_languages(docs, PIECES, F.lit(True), max_rows=20)
+    assert model.languages == ["de", "en"] and model.chance[:, 0].max() > 10 * model.chance[:, 0].min()
+    assert model.predict(["das Wetter und der Markt"])[0] == ["de"]
+
+
 def test_quality_scores_separate_unseen_texts(spark, odd):
     texts = [prose(i) if i % 2 else prose(i).upper().replace(" ", "!! ") for i in range(300)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(0, None)], "doc_id long, quality int")

@@ -14,6 +14,8 @@ for all languages, so such a text gets the most frequent one; without training r
 
 from __future__ import annotations
 
+import json
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -184,15 +186,30 @@ class WordScores:
         return (rows[i] for i in ids)
 
 
+def rows_each(sizes: list[int], total: int) -> float:
+    """The bound for every group's size at which all groups together have `total` rows, or the largest size."""
+    left = total
+    for i, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - i) > left:
+            return left / (len(sizes) - i)
+        left -= size
+    return max(sizes, default=0)
+
+
 def fit_languages(docs: DataFrame, vocabulary: str, trainable: Column, max_rows: int = 20_000, doc_id: str = "doc_id",
                   text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Learn from rows where `trainable` holds and the language is known; beyond `max_rows`, an even share by key."""
+    """Learn from rows where `trainable` holds and the language is known.
+
+    Beyond `max_rows`, the most frequent languages are sampled by key down to one size; rarer ones keep all
+    their rows."""
     rows = docs.where(trainable).select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = rows.where("lang is not null")
     times = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(times)
-    part = int(min(1.0, max_rows / max(1, sum(times.values()))) * (1 << 20))
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < part).repartition(FIT_TASKS)
+    most = rows_each(list(times.values()), max_rows)
+    parts = F.from_json(F.lit(json.dumps({x: math.ceil(min(1.0, most / n) * (1 << 20)) for x, n in times.items()})),
+                        "map<string,int>")
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < parts[F.col("lang")]).repartition(FIT_TASKS)
 
     def count(batches):
         pieces, at = load_pieces(vocabulary), {x: i for i, x in enumerate(languages)}
