@@ -6,16 +6,20 @@ Tokenizer files are looked up in the folder named by the environment variable TO
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.llm import (language_id, main_text, packing, piece_encoding, quality_classifier, quality_rules, simhash,
-                          token_counts, top_k, warc)
+                          source_divergence, source_mix, token_counts, top_k, warc)
 from vacantia.llm.batches import fold
 from vacantia.session import scratch_dir
 from vacantia.sources.tables import read_table
 
+# DuckDB SQL over a view `documents` that states what `divergent_sources` returns.
+SOURCE_DIVERGENCE_SQL = Path(__file__).with_name("sql").joinpath("source_divergence.sql").read_text()
+
 
 def byte_bpe_file() -> str:
     """The byte-level BPE vocabulary that counts and packing use."""
@@ -90,3 +94,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives the text back."""
     return piece_encoding.encode_documents(read_table(spark, folder, "documents"), sentence_piece_file())
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge in their words, and the terms that set each source apart."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents"), min_docs=30, top_terms=50)
+
+
+def weighted_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each document gives to a mix of one and a half times the corpus, its sources weighted 3, 1, 2 in turn."""
+    return source_mix.mix_sources(read_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, max_repeats=2)
