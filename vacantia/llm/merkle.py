@@ -17,10 +17,9 @@ that node as its root and no siblings. An empty table gives an empty manifest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacantia.operators.ranking import global_rank
 from vacantia.session import checkpoint_dir
 
 WIDTH = 64  # hexadecimal digits of a SHA-256
@@ -34,10 +33,20 @@ def leaf_hash(*columns: Column | str) -> Column:
 
 
 def _place(nodes: DataFrame, order: list[str]) -> DataFrame:
-    """Adds `pos`, each node's place in its `tree` from 0 on, and `size`, the tree's number of nodes."""
-    ranked = global_rank(nodes, [F.col("tree"), *map(F.col, order)], "place")
-    trees = ranked.groupBy("tree").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    return ranked.join(trees, "tree").withColumn("pos", F.col("place") - F.col("first")).drop("place", "first")
+    """Adds `pos`, each node's place in its `tree` from 0 on, and `size`, the tree's number of nodes.
+
+    Nodes are sorted in range partitions, so a large tree spans many of them; its place in each partition begins where
+    the partitions before end.
+    """
+    ranged = (nodes.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
+              .withColumn("part", F.spark_partition_id()).withColumn("at", F.monotonically_increasing_id())).checkpoint()
+    stretches = ranged.groupBy("tree", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    tree = Window.partitionBy("tree")
+    before = F.sum("n").over(tree.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    stretches = stretches.select("tree", "part", F.sum("n").over(tree).alias("size"),
+                                 (F.coalesce(before, F.lit(0)) - F.col("first")).alias("shift"))
+    return (ranged.join(stretches, ["tree", "part"]).withColumn("pos", F.col("at") + F.col("shift"))
+            .drop("part", "at", "shift"))
 
 
 def _digits(level: Column, first: Column, n: Column) -> Column:
