@@ -159,7 +159,7 @@ def _pair_sums(counts: DataFrame, groups: DataFrame, blocks: DataFrame) -> DataF
     return merged.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
 
 
-def audit_sources(docs: DataFrame, min_docs: int = 30, top_terms: int = 50, block_terms: int = 1 << 15,
+def audit_sources(docs: DataFrame, min_docs: int = 30, top_terms: int = 50, block_terms: int = 1 << 13,
                   **columns: str) -> DataFrame:
     """(lang, source, part, item, value, rank) for every source of every language.
 

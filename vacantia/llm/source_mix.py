@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from vacantia.session import checkpoint_dir
 
-LINE_BITS, STEP_BITS = 63, 12
+LINE_BITS, STEP_BITS, SLICES = 63, 12, 64
 
 
 def word_count(text: str) -> Column:
@@ -56,6 +56,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, max_r
     return leveled.select("source", "source_size", target.alias("target"))
 
 
+def sliced(groups: DataFrame) -> DataFrame:
+    """Each group once per slice, so that the documents of one large source meet it in many tasks."""
+    return groups.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLICES - 1).cast("long"))))
+
+
 def thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     """(group, cut, part): a group's documents below `cut` are taken whole, those on it give `part` of their words.
 
@@ -64,7 +69,7 @@ def thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     found = budgets.select("group", F.lit(0).cast("long").alias("low"), F.col("budget").alias("rest"))
     for known in range(0, LINE_BITS, STEP_BITS):
         bits = max(LINE_BITS - known - STEP_BITS, 0)
-        inside = sized.join(found.select("group", "low", "rest"), "group")
+        inside = sized.join(sliced(found.select("group", "low", "rest")), ["group", "slice"])
         if known:
             inside = inside.where(F.shiftright("point", LINE_BITS - known) == F.shiftright("low", LINE_BITS - known))
         buckets = (inside.groupBy("group", "rest", F.shiftright("point", bits).alias("bucket"))
@@ -88,7 +93,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: floa
     checkpoint_dir(docs.sparkSession)
     group = F.struct(F.col(source).alias("source")).alias("group")  # a struct, so that null sources meet in joins
     sized = docs.select(F.col(key).alias("key"), group, word_count(text).alias("size"),
-                        F.shiftrightunsigned(F.xxhash64(key), 1).alias("point")).checkpoint()
+                        F.shiftrightunsigned(F.xxhash64(key), 1).alias("point"))
+    sized = sized.withColumn("slice", F.col("point") % SLICES).checkpoint()
     sizes = sized.groupBy("group").agg(F.sum("size").alias("source_size")).select("group.source", "source_size")
     words, whole = F.round("target").cast("long"), F.col("source_size")
     plan = (source_targets(sizes, weights, share, max_repeats)
@@ -98,6 +104,6 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: floa
     plan = plan.join(thresholds(sized.where("size > 0"), plan.where("budget > 0")), "group", "left")
     once_more = (F.when(F.col("point") < F.col("cut"), F.col("size"))
                  .when(F.col("point") == F.col("cut"), F.floor(F.col("size") * F.col("part") + 1e-6)).otherwise(0))
-    return sized.join(plan, "group").select(
+    return sized.join(sliced(plan), ["group", "slice"]).select(
         F.col("key").alias(key), F.col("group.source").alias(source), "size", "source_size", "target",
         (F.col("size") * F.col("times") + once_more).cast("long").alias("taken"))
