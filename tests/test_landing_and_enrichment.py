@@ -152,12 +152,12 @@ def test_best_place_matches_brute_force(spark):
 
 def test_scores_follow_a_profile_in_free_wording(spark):
     offer = spark.createDataFrame(
-        [("Senior Data Engineer", "fluent English", "Acme", "acme.example", ["SQL", "Go"], "Lima", "Peru", False, "fulltime")],
-        "job_title string, offer_description string, company string, company_website string, skills array<string>, "
+        [("Senior Data Engineer", "fluent English", "Acme", "Lima", ["SQL", "Go"], "Lima", "Peru", False, "fulltime")],
+        "job_title string, offer_description string, company string, location_raw string, skills array<string>, "
         "city string, country_name string, remote boolean, contract string")
     text = "I am a senior engineer near Lima, Peru. I use SQL daily. English B2; onsite or hybrid."
     row = scoring.score_offers(offer, F.lit(text)).first()
-    assert [row[c] for c in scoring.CRITERIA] == [6.67, 5.0, 10.0, 7.5, 10.0, 10.0, 10.0]
+    assert [row[c] for c in scoring.CRITERIA] == [6.67, 5.0, 10.0, 7.5, 10.0, 10.0, None]
 
 
 def test_salary_estimates(spark):

@@ -77,14 +77,14 @@ def location_hints(offers: DataFrame, localities: DataFrame) -> DataFrame:
 
 
 def resolve_places_fallback(offers: DataFrame, places: DataFrame, localities: DataFrame) -> DataFrame:
-    """Place lookup with one retry: misses of the first lookup try again with the gazetteer hint; second misses
+    """Place lookup with one retry: misses of the first lookup try again in the locality that their text names; second misses
     fall back to the centre of the locality named like their city (precision 'city_centre'), else stay unresolved."""
     checkpoint_dir(offers.sparkSession)  # each attempt is stored, since its hits and misses are read apart
     first = geo.resolve_places(offers, places).checkpoint()
     hits1 = first.where("hit").withColumn("attempt", F.lit(1)).withColumn("precision", F.lit("place"))
     misses = first.where(~F.col("hit")).select(*offers.columns)
     hinted = location_hints(misses, localities)
-    hinted = hinted.withColumnRenamed("location_hint", "_hint")
+    hinted = hinted.withColumn("_hint", F.coalesce("hint_locality", "location_hint"))  # places lie in localities
     second = geo.resolve_places(hinted, places, hint=F.col("_hint")).checkpoint()
     hits2 = second.where("hit").withColumn("attempt", F.lit(2)).withColumn("precision", F.lit("place"))
     still = second.where(~F.col("hit"))

@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.functions.text import alnum_words, is_valid_company
-from vacantia.operators.enrichment import asked_languages, has_words, seniority_from_title
+from vacantia.operators.enrichment import (ACCENTED, LANGUAGE_NAMES, PLAIN, asked_languages, has_words, plain_words,
+                                            seniority_from_title)
+from vacantia.operators.languages import word_vote
 from vacantia.operators.recovery import AGENCY_NAMES
 from vacantia.operators.staging import weighted_total
 
-# Score of a profile's English level where an offer asks for English.
-ENGLISH_LEVEL_SCORES = {"C2": 10.0, "C1": 10.0, "B2": 7.5, "B1": 3.0, "A2": 3.0, "A1": 1.0}
-ENGLISH_LEVEL = r"(?iu)(?:ingl[eéê]s|english)\P{L}{1,3}(?:nivel |level |n[ií]vel )?([abc][12])"
+# Score of the level that a profile states for a language that an offer asks for. A language named without a level
+# counts as a working one.
+LANGUAGE_LEVEL_SCORES = {"c2": 10.0, "c1": 10.0, "b2": 7.5, "b1": 3.0, "a2": 3.0, "a1": 1.0}
+NAMED_LANGUAGE_SCORE = 7.5
+NATIVE = "native|nativo|nativa|materno|materna|bilingual|bilingue"
 # Words that state a level of experience in a profile, beyond those of offer titles.
 PROFILE_LEVELS = [("mid", ["mid level", "mid-level", "intermediate level"]),
                   ("junior", ["entry level", "recien titulado"])]
@@ -48,36 +52,57 @@ def share_score(items: Column, profile: Column) -> Column:
         10.0 * F.size(F.filter(items, lambda x: F.coalesce(mentions(profile, x), F.lit(False)))) / F.size(items), 2))
 
 
+def language_score(profile: Column, code: str) -> Column:
+    """How well the profile's author speaks one language: 10 for a native, 0 where nothing speaks for it.
+
+    The language that the profile is written in counts as a native one, unless a level is stated for it."""
+    stops = F.regexp_replace(F.translate(F.lower(profile), ACCENTED, PLAIN), r"[,.;\n]+", " , ")
+    words = F.concat(F.lit(" "), F.regexp_replace(stops, r"[^\p{L}\p{N},]+", " "), F.lit(" "))
+    name = LANGUAGE_NAMES[code].replace(" ", "|")
+    level = F.regexp_extract(words, rf" (?:{name}) (?:(?:nivel|level) )?([abc][12]) ", 1)
+    known = F.create_map(*[F.lit(x) for pair in LANGUAGE_LEVEL_SCORES.items() for x in pair])
+    native = words.rlike(rf" (?:(?:{NATIVE}) (?:{name})|(?:{name}) (?:{NATIVE})) ") | (word_vote(profile) == code)
+    return F.coalesce(F.try_element_at(known, level), F.when(native, 10.0),
+                      F.when(words.rlike(rf" (?:{name}) "), NAMED_LANGUAGE_SCORE).otherwise(0.0))
+
+
+def location_score(profile: Column) -> Column:
+    """Remote work or the offer's city in the profile, then its country; the raw location only if both are missing."""
+    stated = F.col("city").isNotNull() | F.col("country_name").isNotNull()
+    parts = F.filter(F.split(plain_words(F.regexp_replace("location_raw", r"[,;/|()-]+", " ; ")), " "),
+                     lambda word: F.length(word) >= 4)
+    somewhere = F.exists(parts, lambda word: mentions(plain_words(profile), word))
+    return (F.when(F.col("remote") | mentions(profile, F.col("city")), 10.0)
+            .when(mentions(profile, F.col("country_name")), 6.0).when(stated, 0.0)
+            .when(F.size(parts) > 0, F.when(somewhere, 6.0).otherwise(0.0)))
+
+
 def score_columns(profile: Column) -> dict[str, Column]:
     """The seven criteria; NULL where the profile or the offer says nothing about one."""
     title = F.filter(F.split(F.trim(alnum_words("job_title")), " "), lambda w: (F.length(w) >= 4) & ~w.rlike(r"^\d+$"))
     level, wanted = F.create_map(*[F.lit(x) for pair in LEVELS.items() for x in pair]), profile_level(profile)
     apart = F.abs(F.try_element_at(level, wanted) - F.try_element_at(level, seniority_from_title("job_title")))
-    english = F.upper(F.regexp_extract(profile, ENGLISH_LEVEL, 1))
-    known = F.create_map(*[F.lit(x) for pair in ENGLISH_LEVEL_SCORES.items() for x in pair])
-    needs_english = F.array_contains(asked_languages(F.concat_ws(" ", "job_title", "offer_description")), "en")
+    asked = asked_languages(F.concat_ws(" ", "job_title", "offer_description"))
+    spoken = F.create_map(*[x for code in LANGUAGE_NAMES for x in (F.lit(code), language_score(profile, code))])
     remote = F.col("remote")
     modes = has_words(profile, REMOTE), has_words(profile, HYBRID), has_words(profile, ONSITE)
     fits = (modes[0] & remote) | modes[1] | (modes[2] & ~remote)
+    valid_name = F.when(is_valid_company("company"), F.col("company"))
     usual = F.coalesce(F.col("contract"), F.lit("unknown")).isin("fulltime", "unknown")
     return {
         "score_job": share_score(title, profile),
         "score_skills": share_score(F.coalesce("skills", F.array().cast("array<string>")), profile),
-        "score_location": F.when(remote | mentions(profile, F.col("city")), 10.0)
-        .when(mentions(profile, F.col("country_name")), 6.0)
-        .when(F.col("city").isNotNull() | F.col("country_name").isNotNull(), 0.0),
-        "score_language": F.when(~needs_english, 10.0).otherwise(
-            F.coalesce(F.try_element_at(known, english), F.lit(0.0))),
+        "score_location": location_score(profile),
+        "score_language": F.array_min(F.transform(asked, lambda code: F.try_element_at(spoken, code))),
         "score_seniority": F.when(apart == 0, 10.0).when(apart == 1, 5.0).when(apart == 2, 0.0),
         "score_work_mode": F.when(modes[0] | modes[1] | modes[2], F.when(fits & usual, 10.0).when(fits | usual, 5.0)
                                   .otherwise(0.0)),
-        "score_company": F.when(~is_valid_company("company"), 0.0).when(F.col("company").rlike(AGENCY_NAMES), 3.0)
-        .when(F.col("company_website").isNotNull(), 10.0).otherwise(7.0)}
+        "score_company": F.when(mentions(profile, valid_name), 10.0).when(valid_name.rlike(AGENCY_NAMES), 3.0)}
 
 
 def score_offers(offers: DataFrame, profile: Column) -> DataFrame:
     """Offers with the seven scores, the explanation and the weighted total. Expects columns job_title,
-    offer_description, company, company_website, skills (canonical names), city, country_name, remote and contract."""
+    offer_description, company, skills (canonical names), location_raw, city, country_name, remote and contract."""
     scored = offers.withColumns(score_columns(profile))
     names = [c.removeprefix("score_").replace("_", " ") for c in CRITERIA]
     parts = [F.concat(F.lit(f"{name} "), F.coalesce(F.col(c).cast("string"), F.lit("n/a")))

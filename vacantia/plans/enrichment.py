@@ -149,7 +149,7 @@ def _scoring_input(spark: SparkSession, root: str) -> DataFrame:
     cmap = countries.agg(F.map_from_entries(F.collect_list(F.struct("alias", "name")))).scalar()
     df = b.withColumn("_index", index).withColumn("_cmap", cmap)
     return df.select(
-        "id_job", "job_title", "offer_description", "company", "company_website", "city",
+        "id_job", "job_title", "offer_description", "company", "location_raw", "city",
         F.transform(en.found_skills(F.concat_ws("\n", t, d), F.col("_index")), lambda a: a["name"]).alias("skills"),
         F.try_element_at(F.col("_cmap"), F.col("country")).alias("country_name"),
         en.remote_from_text(t, d, F.col("is_remote")).alias("remote"),
