@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # The split rule of byte-level BPE vocabularies of this format.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,6 +41,16 @@ def load(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=4)
+def load_plain(path: str) -> Tokenizer:
+    """The same vocabulary in its own library, which splits texts of any form."""
+    return Tokenizer.from_file(path)
+
+
 def encode(path: str, text: str | None) -> np.ndarray:
     """Token ids (uint32) of a whole text; special strings inside it become their special ids."""
-    return load(path).encode_to_numpy(text or "", allowed_special="all")
+    encoding = load(path)
+    try:
+        return encoding.encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # about a million white-space characters in a row exhaust the splitter's stack
+        return np.array(load_plain(path).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from vacantia.llm.batches import map_rows
 
 TAG = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>)""", re.DOTALL)
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/<>]*+)((?:[^"'>]|"[^"]*"|'[^']*')*+)>)""", re.DOTALL)
+CUT_OFF = re.compile(r"<[a-zA-Z/!?].*", re.DOTALL)  # a tag that the end of the page cuts off
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea iframe".split())  # no tags inside; all up to the closing tag is left out
@@ -36,7 +37,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr "
                    "math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
                    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
-CHROME_TAGS = frozenset("nav header footer aside form menu dialog button".split())
+CHROME_TAGS = frozenset("nav header footer aside menu dialog button".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
@@ -52,7 +53,8 @@ NOT_ARTICLE = frozenset("comment comments ad ads related".split())
 # Names that say where a part stands; the others say what it holds, which can be longer than the article beside it.
 PLACES = frozenset("banner breadcrumb breadcrumbs footer header masthead menu nav navbar navigation search sidebar "
                    "toolbar widget".split())
-SHARE = 0.1
+SHARE = 0.1  # of the best path's score: content
+HOLDS = 0.98  # of the content's characters: the element around it
 
 
 @dataclass
@@ -87,8 +89,8 @@ def is_chrome(tag: str, parent: Element) -> bool:
 
 
 def is_named_chrome(tag: str, words: set[str]) -> bool:
-    """Whether a word in its class, id or role marks an element as furniture."""
-    return bool(words & CHROME_NAMES) and not (
+    """Whether a word in its class, id or role marks an element as furniture; a form is named by its tag."""
+    return tag == "form" or bool(words & CHROME_NAMES) and not (
         tag in ("body", "html", "main", "article") or words & ARTICLE_NAMES and not words & NOT_ARTICLE)
 
 
@@ -152,10 +154,10 @@ def read_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    at = 0
+    at, last = 0, page.rfind(">")  # no tag ends after it, however many begin
     while at < len(page):
-        tag = TAG.search(page, at)
-        piece = page[at:tag.start() if tag else len(page)]
+        tag = TAG.search(page, at) if at <= last else None
+        piece = page[at:tag.start()] if tag else CUT_OFF.sub("", page[at:])
         parts.append(piece)
         linked += len(piece) if links else 0
         if not tag:
@@ -196,7 +198,7 @@ def read_blocks(page: str) -> list[Block]:
                                  parent.chrome or is_chrome(name, parent), named))
             if name in ("article", "main", "h1") and not stack[-1].chrome and not words & NOT_ARTICLE:
                 landmarks.append(stack[-1])
-            if words & CHROME_NAMES - PLACES:
+            if name == "form" or words & CHROME_NAMES - PLACES:
                 own_text.add(number)
     flush()
     return without_furniture(blocks, landmarks, own_text)
@@ -230,18 +232,21 @@ def main_text(page: str | None) -> str:
             for parent in block.element.parents:
                 weight[parent] += len(block.text)
     best = max((b for b in blocks if b.element.path in good), key=lambda b: weight[b.element.parents[-1]])
-    most = [n for n in best.element.parents if weight[n] >= 0.7 * weight[0]] or [0]
-    area = most[-1]
+    most = [n for n in best.element.parents if weight[n] >= HOLDS * weight[0]] or [0]
+    area, named = most[-1], False
     steps = best.element.path.split("/")
     for depth, number in enumerate(best.element.parents[:len(most)]):
         if depth and re.match(r"(?:article|main)\b", steps[depth]):
-            area = number  # the named article, with its headings
+            area, named = number, True  # the named article, with its headings
             break
     else:
         if area == best.element.parents[-1] and len(most) > 1:
             area = most[-2]  # one paragraph holds nearly everything: its headings are beside it
-    return "\n".join(b.text for b in blocks if area in b.element.parents and (
-        b.element.path in good or b.element.tag in HEADINGS or b.linked < 0.5 * len(b.text)))
+    inside = [b for b in blocks if area in b.element.parents]
+    content = [i for i, b in enumerate(inside) if b.element.path in good]
+    # Blocks made of links belong to the text inside a named article or between content, and are menus elsewhere.
+    return "\n".join(b.text for i, b in enumerate(inside) if named or content[0] <= i <= content[-1] or (
+        b.element.tag in HEADINGS or b.linked < 0.5 * len(b.text)))
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", body: str = "html") -> DataFrame:

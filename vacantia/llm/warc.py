@@ -10,7 +10,8 @@ An archive's name holds a random part, and only archives of successful tasks are
 lost or repeated task is never read.
 
 Results in the corner cases: a null page is an empty payload; a row repeated with the same id and payload is a revisit
-to its own id; a null URL is written as `about:blank`; an empty table gives an empty index.
+to its own id; a null URL is written as `about:blank`; pages with a null id have records without one, and the first of
+their equal payloads to be a response is that of the smallest known id; an empty table gives an empty index.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ GAP, READ = 1 << 16, 1 << 23  # bytes worth reading over, and most bytes in one
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> tuple[bytes, str]:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> tuple[bytes, str]:
     """One compressed record and its payload digest; with `refers_to` it is a revisit without the payload."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
@@ -46,7 +47,7 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"\s", lambda m: f"%{ord(m[0]):02X}", url or "about:blank"),
         "WARC-Payload-Digest": f"sha1:{digest}",
-        "WARC-Page-ID": page_id,
+        **({} if page_id is None else {"WARC-Page-ID": page_id}),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(body)}
     if refers_to is not None:
@@ -63,10 +64,10 @@ def parse(data: bytes) -> dict:
     http, payload = body[:int(fields["Content-Length"])].split(b"\r\n\r\n", 1)
     digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
     if kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-        raise ValueError(f"the payload of page {fields['WARC-Page-ID']} does not fit its digest")
-    refers = fields.get("WARC-Refers-To-Page-ID")
-    return {"page_id": int(fields["WARC-Page-ID"]), "url": fields["WARC-Target-URI"], "record_type": kind,
-            "refers_to": None if refers is None else int(refers),
+        raise ValueError(f"the payload of page {fields.get('WARC-Page-ID')} does not fit its digest")
+    own, refers = (int(fields[x]) if x in fields else None for x in ("WARC-Page-ID", "WARC-Refers-To-Page-ID"))
+    return {"page_id": own, "url": fields["WARC-Target-URI"], "record_type": kind,
+            "refers_to": refers,
             "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]), "payload_digest": digest,
             "payload": payload if kind == "response" else None}
 
@@ -151,5 +152,6 @@ def read_records(index: DataFrame, folder: str, payload: bool = True) -> DataFra
     from pyspark.sql.types import StructType
 
     arrow = to_arrow_schema(StructType.fromDDL(RECORD))
-    chosen = index.select("archive", "offset", "length").repartition("archive")
+    archives = max(1, index.select("archive").distinct().count())  # tasks by archives, not by the size of the index
+    chosen = index.select("archive", "offset", "length").repartition(archives, "archive")
     return chosen.sortWithinPartitions("archive", "offset").mapInArrow(run, RECORD)
