@@ -237,13 +237,14 @@ LANDING_FILE_SCHEMA = (
     "params map<string,string>, data string, data_type string, year int, month string, source string")
 
 
-def write_landing(blocks: DataFrame, root: str) -> str:
+def write_landing(blocks: DataFrame, root: str, mode: str = "overwrite") -> str:
     """Store blocks as JSON under data_type/year/month/source. Each file version's blocks go to one part file, and
-    a rerun replaces the partitions it writes (dynamic overwrite), so it never duplicates rows."""
+    a rerun replaces the partitions it writes (dynamic overwrite), so it never duplicates rows; mode 'append' adds
+    files that arrive later."""
     laid = landing_layout(blocks).select("block_id", "file_key", "file_mtime", "run_ts", "block_no", "params",
                                          "data", "data_type", "year", "month", "source")
     (laid.repartition("file_key", "file_mtime")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
      .partitionBy("data_type", "year", "month", "source").json(root))
     return root

@@ -17,6 +17,8 @@ from vacantia.operators import search_pages
 from vacantia.operators.writes import read_snapshot, write_snapshot
 from vacantia.session import scratch_dir
 from vacantia.sources.tables import read_table
+from vacantia.sources.versions import VersionedTable
+from vacantia.streaming.bronze import load_arrived
 
 
 def _blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -154,11 +156,36 @@ def write_landing_files(spark: SparkSession, root: str) -> DataFrame:
                        "params", "data")
 
 
-def stream_bronze(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Land the blocks as files, then load them into bronze with a file stream; returns the rows it added."""
-    from vacantia.streaming.bronze import run_bronze_stream
+def stream_bronze(spark: SparkSession, root: str, as_of=None, arrivals: int = 3) -> DataFrame:
+    """Let the blocks arrive as landing files, in order of their modification time and in several portions, and load
+    each portion into a bronze table; returns the rows that were added to those in store.
+
+    The streams stop after each portion and resume from their checkpoints."""
     base = scratch_dir(spark, "bronze_stream")
-    landing = ing.write_landing(_blocks(spark, root), f"{base}/landing")
-    added = run_bronze_stream(spark, landing, read_table(spark, root, "bronze_offers"),
-                              read_table(spark, root, "ingest_ledger"), f"{base}/out", f"{base}/checkpoint", as_of)
-    return added.select("id_job", "api_source", "job_title", "company", "offer_url", "published_at", "collected_at")
+    blocks, bronze = _blocks(spark, root), read_table(spark, root, "bronze_offers")
+    table = VersionedTable(spark, f"{base}/bronze_offers")
+    table.append(bronze.select(*ing.BRONZE_COLUMNS).where("false"))
+    when, steps = F.unix_micros("file_mtime"), [i / arrivals for i in range(1, arrivals)]
+    cuts = (blocks.agg(F.percentile_approx(when, steps)).first()[0] or []) if steps else []
+    portion = sum(((when > cut).cast("int") for cut in cuts), F.lit(0))
+    for n in range(len(cuts) + 1):
+        ing.write_landing(blocks.where(portion == n), f"{base}/landing", "append")
+        load_arrived(spark, f"{base}/landing", bronze, read_table(spark, root, "ingest_ledger"), table, f"{base}/steps",
+                     f"{base}/checkpoint", as_of)
+    return table.read().select("id_job", "api_source", "job_title", "company", "offer_url", "published_at", "collected_at")
+
+
+def append_rows(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Append the bronze offers of each week to one table at `path` (a new place by default), then merge its files.
+
+    Returns one row per version: what made it, the week, the rows it added and the rows that the table then held."""
+    table = VersionedTable(spark, path or scratch_dir(spark, "weekly_offers"), merge_after=None)
+    offers, commits = read_table(spark, root, "bronze_offers"), []
+    week = F.date_trunc("week", "collected_at").cast("date")
+    for start, n in offers.groupBy(week.alias("week")).count().orderBy("week").collect():
+        in_week = (F.col("collected_at") >= F.lit(start)) & (F.col("collected_at") < F.date_add(F.lit(start), 7))
+        commits.append((table.append(offers.where(in_week), "weeks", start.toordinal()), "append", start, n))
+    if commits:
+        commits.append((table.merge(), "merge", None, 0))
+    rows = [(*commit, table.read(commit[0]).count()) for commit in commits]
+    return spark.createDataFrame(rows, "version bigint, kind string, week_start date, rows_added bigint, rows_total bigint")

@@ -16,6 +16,7 @@ from vacantia.operators.gold import build_gold_offers as gold_join
 from vacantia.operators.writes import read_snapshot, write_snapshot
 from vacantia.session import checkpoint_dir, scratch_dir
 from vacantia.sources.tables import read_table, silver_tables
+from vacantia.sources.versions import VersionedTable
 
 GOLD_STALE_HOURS = 5
 
@@ -160,27 +161,25 @@ def build_gold_offers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_gold_if_stale(spark: SparkSession, root: str, as_of=None, force: bool = False,
-                          current_gold: DataFrame | None = None) -> DataFrame:
-    """Rebuild gold when it is empty, older than five hours at as_of, or when forced; report what happened.
+                          gold_path: str | None = None) -> DataFrame:
+    """Rebuild the gold table at `gold_path` when it is empty, older than five hours at as_of, or when forced.
 
-    Staleness is read from gold itself (its newest collected_at), as a one-row aggregate."""
+    Readers of the table see the old or the new gold, never a mixture. Staleness is read from gold itself (its newest
+    collected_at). Without a path, a new table built from the folder's silver tables stands in for the stored one."""
     t = silver_tables(spark, root)
     rebuilt = gold_join(t["offers"], t["companies"], t["locations"], t["requirements"], t["relevancy"],
                         t["contacts"])
-    current = current_gold if current_gold is not None else rebuilt
-    state = current.agg(F.max("collected_at").alias("newest"), F.count(F.lit(1)).alias("n")).first()
-    newest, n = state["newest"], state["n"]
-    stale_expr = F.lit(newest).cast("timestamp")
-    stale = spark.range(1).select(
-        (F.unix_micros(ts_lit(as_of)) - F.unix_micros(stale_expr) > GOLD_STALE_HOURS * 3_600_000_000).alias("s")
-    ).first()["s"]
+    gold = VersionedTable(spark, gold_path or scratch_dir(spark, "gold_offers"))
+    if gold_path is None:
+        gold.replace(rebuilt)
+    newest, n = gold.read().agg(F.max("collected_at"), F.count("*")).first() if gold.latest() else (None, 0)
+    age = F.unix_micros(ts_lit(as_of)) - F.unix_micros(F.lit(newest).cast("timestamp"))
+    stale = spark.range(1).select(age > GOLD_STALE_HOURS * 3_600_000_000).first()[0]
     refresh = bool(force or n == 0 or newest is None or stale)
     if refresh:
-        snap = _snapshot(spark, rebuilt, "gold_offers")
-        rows_after = snap.count()
-    else:
-        rows_after = n
-    return spark.createDataFrame([(refresh, newest, int(rows_after))],
+        gold.replace(rebuilt)
+        n = gold.read().count()
+    return spark.createDataFrame([(refresh, newest, int(n))],
                                  "refreshed boolean, newest_before timestamp, rows_after bigint")
 
 
