@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vacantia.functions.json_text import flatten_rich_text
-from vacantia.operators import enrichment, ingest, recovery, scoring
+from vacantia.operators import enrichment, filters, ingest, recovery, scoring
+from vacantia.plans import dashboard
 from tests.test_landing_and_enrichment import one
 
 BLOCKS = [{"content": [{"type": "text", "text": "Data"}, {"type": "link", "text": "no"}, {"type": "text", "text": 7}]},
@@ -98,3 +99,35 @@ def scored(spark, **values):
     offer = spark.createDataFrame([(*(values.get(c) for c in columns), None, False)],
                                   ", ".join(f"{c} string" for c in columns) + ", skills array<string>, remote boolean")
     return scoring.score_offers(offer, F.lit(PROFILE)).first()
+
+
+@pytest.mark.parametrize("title, text, expected", [
+    ("Senior Engineer", "1 year of experience", ("senior", "title", 1)),
+    ("Engineer", "Pedimos 3 a 5 años de experiencia en datos.", ("mid", "years", 3)),
+    ("Engineer", "We ask for 5+ years of experience, 2 years of experience with SQL", ("senior", "years", 5)),
+    ("Engineer", "Experiência mínima de 1 ano", ("junior", "years", 1)),
+    ("Engineer", "A firm with 40 years of experience. Sin experiencia previa", ("junior", "duties", None)),
+    ("Engineer", "Vas a liderar un equipo de 3 personas", ("senior", "duties", None)),
+    ("Engineer", "Founded 3 years ago. Experience is welcome", ("unknown", None, None)),
+    (None, None, ("unknown", None, None))])
+def test_seniority_from_descriptions(spark, title, text, expected):
+    row = one(spark, enrichment.infer_seniority(F.col("a"), F.col("b")), a=title, b=text)
+    assert (row.seniority, row.basis, row.years) == expected
+
+
+def test_search_results_are_ranked_by_hits(spark, sf001):
+    passing = {r.job_id: r for r in dashboard.filter_offers(spark, sf001).collect()}
+    for text in ("Spark, PYTHON python", " , "):
+        found = dashboard.rank_search_results(spark, sf001, filters.FilterSpec(search=text)).orderBy("rank").collect()
+        hits = {r.job_id: r.hits for r in dashboard.search_offers(spark, sf001, text).collect()}
+        wanted = [i for i in passing if i in hits] if filters.search_words(text) else list(passing)
+        wanted.sort(key=lambda i: (-hits.get(i, 0), -passing[i].score_relevancy, i))
+        assert wanted and [(r.rank, r.job_id, r.hits) for r in found] == [(n, i, hits.get(i, 0)) for n, i in enumerate(wanted, 1)]
+
+
+def test_the_bitmap_passes_every_beginning(spark):
+    heads = spark.createDataFrame([(f"name {i}",) for i in range(3000)], "head string")
+    others = spark.createDataFrame([(f"word {i}",) for i in range(3000)], "head string")
+    bitmap = recovery.beginnings(heads)
+    passed = [df.withColumn("b", bitmap).where(recovery.can_begin(F.col("head"), F.col("b"))).count() for df in (heads, others)]
+    assert passed[0] == 3000 and passed[1] < 60

@@ -67,7 +67,7 @@ def enrich_offers(pending: DataFrame, profiles: DataFrame, places: DataFrame, lo
     df = df.withColumn("_cmap", cmap)
     df = df.select(
         "*",
-        en.seniority_from_title(t).alias("seniority"),
+        en.infer_seniority(t, d)["seniority"].alias("seniority"),
         en.contract_from_text(t, d, F.col("contract_type")).alias("contract"),
         en.remote_from_text(t, d, F.col("is_remote")).alias("remote"),
         languages.merge_language(en.asked_languages(d), languages.word_vote(d)).alias("spoken_languages_required"),

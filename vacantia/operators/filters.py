@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.dates import effective_at, ts_lit
 from vacantia.functions.text import literal_contains_any, match_score
+from vacantia.operators.ranking import global_rank
 
 
 @dataclass
@@ -158,6 +159,21 @@ def filter_offers(serving: DataFrame, postings: DataFrame | None = None, spec: F
     return filter_recent(df, spec.max_days, as_of)
 
 
+def rank_search_results(serving: DataFrame, postings: DataFrame, spec: FilterSpec, as_of=None,
+                        city_map: DataFrame | None = None) -> DataFrame:
+    """Offers that pass the filter, with the number of search words that hit them, most hits first, then best score.
+
+    Words are counted over all offers, so the other filters never change `hits`. Without search words every offer that
+    passes the rest is ranked, with no hits."""
+    passing = filter_offers(serving, None, replace(spec, search=""), as_of, city_map)
+    if search_words(spec.search):
+        passing = passing.join(search_offers(postings, spec.search), "job_id")
+    else:
+        passing = passing.withColumn("hits", F.lit(0).cast("long"))
+    return global_rank(passing.select("job_id", "job_title", "company_name", "hits", "score_relevancy"),
+                       [F.col("hits").desc(), F.col("score_relevancy").desc_nulls_last(), F.col("job_id")])
+
+
 def settle_cities(spec: FilterSpec, city_map: DataFrame) -> FilterSpec:
     """Where a request names both cities and countries, keep only the cities that lie in one of the countries."""
     if not (spec.cities and spec.countries):

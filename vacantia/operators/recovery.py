@@ -14,6 +14,7 @@ from vacantia.functions.text import alnum_words, is_valid_company
 from vacantia.operators import geo
 from vacantia.session import checkpoint_dir
 
+BITMAP_WORDS = 1 << 14  # of 64 bits each
 # A staffing agency shows in its place category or its name; a consultancy is an employer like any other.
 AGENCY_CATEGORIES = ["employment_agency", "staffing_agency", "recruiter"]
 AGENCY_NAMES = r"(?iu)staffing|recruit|talent|headhunt|empleos|selecci[oó]n de personal|recursos humanos|rrhh"
@@ -26,27 +27,48 @@ def word_runs(text: Column, longest: int) -> Column:
     return F.array(*[F.regexp_extract_all(words, pattern, 1) for pattern in patterns])
 
 
+def _bit(run: Column) -> Column:
+    """The place of a word run in the bitmap of name beginnings."""
+    return F.pmod(F.xxhash64(run), F.lit(64 * BITMAP_WORDS))
+
+
+def beginnings(heads: DataFrame) -> Column:
+    """A bitmap over the hashes of all `head` values, as one array of fixed size that travels with the tasks."""
+    spark = heads.sparkSession
+    marked = heads.select((_bit(F.col("head")) / 64).cast("int").alias("at"),
+                          F.expr(f"shiftleft(1L, cast(pmod(xxhash64(head), {64 * BITMAP_WORDS}) % 64 as int))").alias("bits"))
+    empty = spark.range(BITMAP_WORDS).select(F.col("id").cast("int").alias("at"), F.lit(0).cast("long").alias("bits"))
+    words = marked.union(empty).groupBy("at").agg(F.bit_or("bits").alias("bits"))
+    return words.agg(F.array_sort(F.collect_list(F.struct("at", "bits")))["bits"]).scalar()
+
+
+def can_begin(run: Column, bitmap: Column) -> Column:
+    """False for a word run that no name begins with; a few others pass by chance and fail in the join."""
+    return F.getbit(F.get(bitmap, (_bit(run) / 64).cast("int")), (_bit(run) % 64).cast("int")) == 1
+
+
 def named_terms(texts: DataFrame, terms: DataFrame, longest: int = 6) -> DataFrame:
     """(text_id, category, term): the longest term of each category named in a text, then the earliest.
 
     `texts` has text_id and text; `terms` has name, category and term. Both sides meet in a join on the words, so
-    neither has to fit in one task. Names of more than `longest` words meet the text by their first words, and the
+    neither has to fit in one task; a bitmap of the names' beginnings keeps all other word runs out of it. Names of more than `longest` words meet the text by their first words, and the
     text is then read on for the rest."""
     texts = texts.dropDuplicates(["text_id"])
     known = terms.select(F.trim(alnum_words("name")).alias("run"), "category", "term").where("run != ''").withColumn(
         "head", F.substring_index("run", " ", longest))
+    named = can_begin(F.col("head"), beginnings(known))
     runs = texts.select("text_id", F.explode(word_runs(F.col("text"), longest)).alias("runs")).select(
-        "text_id", F.posexplode("runs").alias("place", "head"))
+        "text_id", F.posexplode("runs").alias("place", "head")).where(named)
     short = runs.join(known.where("run = head"), "head")
     heads = texts.select("text_id", F.posexplode(word_runs(F.col("text"), longest)[longest - 1]).alias("place", "head"))
-    begun = heads.join(known.where("run != head"), "head")
+    begun = heads.where(named).join(known.where("run != head"), "head")
     words = texts.select("text_id", F.split(F.trim(alnum_words("text")), " ").alias("words"))
     there = F.slice("words", F.col("place") + 1, F.size(F.split("run", " ")))
     long = begun.join(words, "text_id").where(F.array_join(there, " ") == F.col("run"))
     columns = ["text_id", "category", "term", "run", "place"]
     order = F.struct(F.length("run"), -F.col("place"), "term")
-    named = short.select(*columns).union(long.select(*columns))
-    return named.groupBy("text_id", "category").agg(F.max_by("term", order).alias("term"))
+    found = short.select(*columns).union(long.select(*columns))
+    return found.groupBy("text_id", "category").agg(F.max_by("term", order).alias("term"))
 
 
 def recover_company(offers: DataFrame, places: DataFrame) -> DataFrame:

@@ -103,6 +103,15 @@ def search_offers(spark: SparkSession, root: str, text: str = "python spark") ->
     return flt.search_offers(srv.keyword_index(serving(spark, root)), text)
 
 
+def rank_search_results(spark: SparkSession, root: str, spec: flt.FilterSpec | None = None, as_of=None) -> DataFrame:
+    """Answer a search with all filters applied; offers that match the most search words come first."""
+    sv = serving(spark, root)
+    spec = spec or flt.FilterSpec(search="python spark")
+    city_map = srv.city_country(sv) if spec.cities else None
+    return flt.rank_search_results(sv, srv.keyword_index(sv), spec, as_of, city_map).select(
+        "rank", "job_id", "job_title", "company_name", "hits", "score_relevancy")
+
+
 def facet_options(spark: SparkSession, root: str) -> DataFrame:
     return rep.facet_options(serving(spark, root))
 

@@ -28,6 +28,12 @@ def classify_seniority(spark: SparkSession, root: str) -> DataFrame:
     return b.select("id_job", "job_title", en.seniority_from_title("job_title").alias("seniority"))
 
 
+def infer_seniority(spark: SparkSession, root: str) -> DataFrame:
+    """Seniority of each bronze offer, read from its description where the title does not tell, and what it rests on."""
+    found = en.infer_seniority(F.col("job_title"), F.col("offer_description")).alias("found")
+    return _bronze(spark, root).select("id_job", "job_title", found).select("id_job", "job_title", "found.*")
+
+
 def classify_contract(spark: SparkSession, root: str) -> DataFrame:
     """Contract type and remote mode inferred from each bronze offer's title and description."""
     b = _bronze(spark, root)
