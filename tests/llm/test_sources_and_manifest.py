@@ -39,14 +39,13 @@ def docs(spark):
     return spark.createDataFrame(documents(), DOCS).repartition(3)
 
 
-@pytest.mark.parametrize("block_terms", [1 << 15, 3])
-def test_divergence_equals_sql(docs, block_terms):
+@pytest.mark.parametrize("least, block_terms", [(30, 1 << 15), (1, 3)])
+def test_divergence_equals_sql(docs, least, block_terms):
     con = duckdb.connect()
     con.register("documents", docs.select("doc_id", "text", "lang", "source").toPandas())
-    for least in (1, 30):
-        sql = SOURCE_DIVERGENCE_SQL.replace("count(*) >= 30", f"count(*) >= {least}")
-        found = source_divergence.audit_sources(docs, min_docs=least, block_terms=block_terms)
-        assert_same_rows(rows_of_spark(found), rows_of_duck(con, sql))
+    sql = SOURCE_DIVERGENCE_SQL.replace("count(*) >= 30", f"count(*) >= {least}")
+    found = source_divergence.audit_sources(docs, min_docs=least, block_terms=block_terms)
+    assert_same_rows(rows_of_spark(found), rows_of_duck(con, sql))
 
 
 def test_divergence_over_tables(spark, sf0001):

@@ -30,7 +30,7 @@ from vacantia.session import checkpoint_dir
 
 SCALE, SMOOTHING = 1_000_000_000, 5
 LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256)).lower()  # bytes.lower changes A-Z only
-HELD_COUNTS = 400_000
+HELD_COUNTS, SLICES = 400_000, 64
 
 
 def terms(text: str) -> list[bytes]:
@@ -172,8 +172,10 @@ def audit_sources(docs: DataFrame, min_docs: int = 30, top_terms: int = 50, bloc
     vocabulary = kept.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"))
     sizes = vocabulary.groupBy("lang").agg(F.count("*").alias("size"), F.sum("n_lang").alias("total_lang"))
     block = F.pmod(F.xxhash64("term"), F.ceil(F.col("size") / block_terms))
-    numbered = vocabulary.join(sizes, "lang").withColumn("block", block).withColumn(
-        "id", F.row_number().over(Window.partitionBy("lang", "block").orderBy("term")))
+    slices = F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))  # so that a large language meets its size in many tasks
+    sliced = vocabulary.withColumn("slice", F.pmod(F.hash("term"), F.lit(SLICES)))
+    numbered = (sliced.join(sizes.withColumn("slice", slices), ["lang", "slice"]).drop("slice").withColumn("block", block)
+                .withColumn("id", F.row_number().over(Window.partitionBy("lang", "block").orderBy("term"))))
     counts = kept.join(numbered, ["lang", "term"]).checkpoint()
     groups = (found.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(sizes, "lang", "left")
               .select("lang", "source", "total", F.coalesce("size", F.lit(0)).alias("size"),
