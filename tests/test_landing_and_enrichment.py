@@ -94,7 +94,11 @@ def test_contract_words_of_everyday_phrases(spark):
 @pytest.mark.parametrize("lang, text", [
     ("en", "We are looking for an engineer to join our team and work with data"),
     ("pt", "Procuramos uma pessoa para trabalho com dados em nossa equipe, não é preciso experiência"),
-    ("es", "Buscamos una persona para trabajar con los datos de la empresa"), (None, "short")])
+    ("es", "Buscamos una persona para trabajar con los datos de la empresa"), (None, "short"),
+    ("it", "Cerchiamo una persona con esperienza per il nostro gruppo di lavoro in azienda"),
+    ("nl", "Wij zoeken een ontwikkelaar met ervaring voor ons team in het noorden van de stad"),
+    (None, "Vi söker en utvecklare som vill arbeta hos oss och bygga system i Stockholm"),
+    (None, "Szukamy programisty, który dołączy do naszego zespołu w Krakowie i zna bazy danych")])
 def test_language_of_offers(spark, lang, text):
     assert one(spark, languages.word_vote(F.col("t")), t=text) == lang
 

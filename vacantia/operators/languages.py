@@ -20,12 +20,18 @@ WORDS = {
     "es": "el la los las de del que y en para con por una un se nuestro nuestra buscamos experiencia empleo trabajo "
           "conocimientos requisitos jornada empresa equipo al o",
     "fr": "le la les des du et en pour avec nous vous une un est sur au aux notre ou poste expérience recherche équipe",
+    "it": "il lo la i gli le di del della dei che e in per con un una si nostro nostra siamo cerchiamo esperienza lavoro "
+          "conoscenza requisiti azienda al o",
+    "nl": "de het een en van in voor met wij je is zijn op als of te dat ervaring werk kennis functie bedrijf ons team",
     "pt": "o os as do da dos das de em para com uma um que não nao você voce procuramos nosso nossa e experiência "
           "trabalho vaga conhecimento empresa equipe requisitos ao",
 }
+# A text has the language of its frequent words only if they make up this share of it; other languages share a few.
+MIN_SHARE = 0.08
 # Word endings that are typical of each language.
 ENDINGS = {"de": "ung|keit|heit|lich|schaft", "en": "ing|tion|ness|ly|ed", "es": "ción|cion|dad|ciones|miento|idos|ar",
-           "fr": "ement|eur|eux|tion|ez|ité", "pt": "ção|cao|dade|ções|coes|mento|ão|ar|agem"}
+           "fr": "ement|eur|eux|tion|ez|ité",
+           "it": "zione|zioni|mento|ità|iamo|are|ere", "nl": "ing|heid|lijk|ende|isch|schap", "pt": "ção|cao|dade|ções|coes|mento|ão|ar|agem"}
 
 
 def _most(hits: dict[str, Column], text: Column) -> Column:
@@ -37,11 +43,12 @@ def _most(hits: dict[str, Column], text: Column) -> Column:
 
 
 def word_vote(text: Column) -> Column:
-    """The language whose frequent words occur most often in the text."""
-    words = F.split(F.lower(text), r"[^\p{L}]+")
+    """The language whose frequent words occur most often in the text; NULL if they are too few for any of them."""
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
 
     def hits(own: str) -> Column:
-        return F.size(F.filter(words, lambda w: w.isin(*own.split())))
+        n = F.size(F.filter(words, lambda w: w.isin(*own.split())))
+        return F.when(n >= MIN_SHARE * F.size(words), n).otherwise(0)
     return _most({lang: hits(own) for lang, own in WORDS.items()}, text)
 
 
