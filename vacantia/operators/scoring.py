@@ -53,15 +53,13 @@ def share_score(items: Column, profile: Column) -> Column:
 
 
 def language_score(profile: Column, code: str) -> Column:
-    """How well the profile's author speaks one language: 10 for a native, 0 where nothing speaks for it.
-
-    The language that the profile is written in counts as a native one, unless a level is stated for it."""
+    """How well the profile says that its author speaks one language: 10 for a native, 0 where it is not named."""
     stops = F.regexp_replace(F.translate(F.lower(profile), ACCENTED, PLAIN), r"[,.;\n]+", " , ")
     words = F.concat(F.lit(" "), F.regexp_replace(stops, r"[^\p{L}\p{N},]+", " "), F.lit(" "))
     name = LANGUAGE_NAMES[code].replace(" ", "|")
     level = F.regexp_extract(words, rf" (?:{name}) (?:(?:nivel|level) )?([abc][12]) ", 1)
     known = F.create_map(*[F.lit(x) for pair in LANGUAGE_LEVEL_SCORES.items() for x in pair])
-    native = words.rlike(rf" (?:(?:{NATIVE}) (?:{name})|(?:{name}) (?:{NATIVE})) ") | (word_vote(profile) == code)
+    native = words.rlike(rf" (?:(?:{NATIVE}) (?:{name})|(?:{name}) (?:{NATIVE})) ")
     return F.coalesce(F.try_element_at(known, level), F.when(native, 10.0),
                       F.when(words.rlike(rf" (?:{name}) "), NAMED_LANGUAGE_SCORE).otherwise(0.0))
 
@@ -93,7 +91,9 @@ def score_columns(profile: Column) -> dict[str, Column]:
         "score_job": share_score(title, profile),
         "score_skills": share_score(F.coalesce("skills", F.array().cast("array<string>")), profile),
         "score_location": location_score(profile),
-        "score_language": F.array_min(F.transform(asked, lambda code: F.try_element_at(spoken, code))),
+        # the language that a profile is written in needs no mention there
+        "score_language": F.when(F.size(asked) > 0, F.coalesce(F.array_min(F.transform(
+            F.array_except(asked, F.array(word_vote(profile))), lambda code: F.try_element_at(spoken, code))), F.lit(10.0))),
         "score_seniority": F.when(apart == 0, 10.0).when(apart == 1, 5.0).when(apart == 2, 0.0),
         "score_work_mode": F.when(modes[0] | modes[1] | modes[2], F.when(fits & usual, 10.0).when(fits | usual, 5.0)
                                   .otherwise(0.0)),
