@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacantia.operators import enrichment as en
 from vacantia.operators import filters as flt
+from vacantia.operators import learning
 from vacantia.operators import reports as rep
 from vacantia.operators import serving as srv
-from vacantia.operators.gold import build_gold_offers
+from vacantia.operators.gold import build_gold_offers, latest_requirement_per_offer as newest_requirements
 from vacantia.sources.tables import lookup, read_table, silver_tables
 
 
@@ -212,3 +214,14 @@ def chat_filter_summary(spark: SparkSession, root: str, spec: flt.FilterSpec | N
     if passing.isEmpty():
         return spark.createDataFrame([("offers", "", 0.0)], "metric string, item string, value double")
     return rep.pool_summary(passing)
+
+
+def learning_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The order in which the newest profile's owner should learn the skills that offers ask for."""
+    skills = lookup(spark, root, "skill")
+    newest = read_table(spark, root, "profile_versions").agg(
+        F.max_by("prompt", F.struct("created_at", "id_profile")).alias("prompt"))
+    found = newest.withColumn("index", en.skill_index(skills)).select(
+        F.transform(en.found_skills(F.col("prompt"), F.col("index")), lambda skill: skill["name"]).alias("names"))
+    requirements = newest_requirements(read_table(spark, root, "silver_requirements"), with_versions=False)
+    return learning.learning_plan(learning.skill_gaps(requirements, skills, found.scalar()))

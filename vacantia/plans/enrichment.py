@@ -10,7 +10,13 @@ from vacantia.functions.text import clean_location
 from vacantia.operators import enrichment as en
 from vacantia.operators import geo
 from vacantia.operators import health as hl
+from vacantia.operators.gold import latest_offer_rows, latest_relevancy_per_offer
 from vacantia.operators.ranking import latest_per_key
+from vacantia.operators.replies import SKILL_LISTS, replied_states
+from vacantia.operators.staging import SCORE_FIELDS
+from vacantia.operators.triage import learn_scores, triage
+from vacantia.operators.writes import read_snapshot, write_snapshot
+from vacantia.session import scratch_dir
 from vacantia.sources.tables import lookup, read_table
 
 
@@ -234,3 +240,31 @@ def stream_enrichment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def required_languages(spark: SparkSession, root: str) -> DataFrame:
     """Languages that each offer's description explicitly asks applicants to speak."""
     return _bronze(spark, root).select("id_job", en.asked_languages("offer_description").alias("languages"))
+
+
+def stage_model_replies(spark: SparkSession, root: str, states_path: str | None = None,
+                        ask_path: str | None = None) -> DataFrame:
+    """Write the state that the recorded model replies give each offer, and the offers and tasks to ask again."""
+    states = replied_states(read_table(spark, root, "model_replies")).select(
+        "id_offer", "seniority", "contract_type", "is_remote", "spoken_languages_required", *SKILL_LISTS, *SCORE_FIELDS,
+        "score_relevancy", "explanation", "ask_again")
+    stored = read_snapshot(spark, write_snapshot(states, states_path or scratch_dir(spark, "replied_states")))
+    write_snapshot(stored.select("id_offer", F.explode("ask_again").alias("task")),
+                   ask_path or scratch_dir(spark, "ask_again"))
+    return stored
+
+
+def triage_pending_offers(spark: SparkSession, root: str, errors_path: str | None = None) -> DataFrame:
+    """Rank the offers that wait for enrichment by the relevancy that stored scores let expect.
+
+    The errors measured on offers kept out of learning are written as one row."""
+    scores = latest_relevancy_per_offer(read_table(spark, root, "silver_relevancy"))
+    scored = latest_offer_rows(read_table(spark, root, "silver_offers")).join(
+        scores.select("id_offer", F.col("score_relevancy").alias("score")), "id_offer").where("score IS NOT NULL")
+    model = learn_scores(scored.select("id_offer", "job_title", "offer_description", "score"))
+    errors = spark.createDataFrame([(model.error, model.median_error)], "error double, median_error double")
+    write_snapshot(errors, errors_path or scratch_dir(spark, "triage_errors"))
+    waiting = hl.pending_enrichment(_bronze(spark, root), read_table(spark, root, "staged_offers"))
+    newest = latest_per_key(waiting, ["id_job"], [F.col("collected_at").desc(), F.col("job_title").asc(),
+                                                  F.col("offer_description").asc()])
+    return triage(newest.select("id_job", "job_title", "offer_description"), model)

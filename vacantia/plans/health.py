@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacantia.functions import documents as D
+from vacantia.operators import constraints
 from vacantia.operators import health as hl
 from vacantia.operators import warehouse as wh
+from vacantia.session import scratch_dir
 from vacantia.sources.tables import read_table
 
 
@@ -53,3 +55,11 @@ def length_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def json_shape_profile(spark: SparkSession, root: str, max_depth: int = 5) -> DataFrame:
     return hl.json_shape_profile(read_table(spark, root, "staged_offers"), "raw_result", max_depth)
+
+
+def check_constraints(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """How many silver rows break each declared rule; the rows themselves go to a table at `path` (by default new)."""
+    names = ["silver_companies", "silver_locations", "silver_contacts", "silver_offers", "silver_requirements",
+             "silver_relevancy", "user_profiles"]
+    return constraints.check_constraints({name: read_table(spark, root, name) for name in names},
+                                         constraints.SILVER_RULES, path or scratch_dir(spark, "broken_rules"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vacantia.functions.dates import posted_at, ts_lit
 from vacantia.functions.json_text import flatten_rich_text
 from vacantia.operators import ingest as ing
-from vacantia.operators import search_pages
+from vacantia.operators import history, search_pages, vacancies
 from vacantia.operators.writes import read_snapshot, write_snapshot
 from vacantia.session import scratch_dir
 from vacantia.sources.tables import read_table
@@ -189,3 +189,17 @@ def append_rows(spark: SparkSession, root: str, path: str | None = None) -> Data
         commits.append((table.merge(), "merge", None, 0))
     rows = [(*commit, table.read(commit[0]).count()) for commit in commits]
     return spark.createDataFrame(rows, "version bigint, kind string, week_start date, rows_added bigint, rows_total bigint")
+
+
+def merge_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Which bronze offers are postings of one vacancy."""
+    return vacancies.merge_postings(read_table(spark, root, "bronze_offers"))
+
+
+def offer_history(spark: SparkSession, root: str) -> DataFrame:
+    """The versions of every offer seen in bronze or in a landing file."""
+    fetched = ing.dedupe_landing_records(ing.normalized_records(_blocks(spark, root)))
+    stored = read_table(spark, root, "bronze_offers")
+    seen = [rows.select("id_job", F.col(when).alias("seen_at"), *history.TRACKED_FIELDS)
+            for rows, when in ((stored, "collected_at"), (fetched, "file_mtime"))]
+    return history.offer_history(seen[0].unionByName(seen[1]))
