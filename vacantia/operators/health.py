@@ -162,9 +162,9 @@ def json_shape_profile(docs: DataFrame, column: str = "raw_result", max_depth: i
     levels = [F.transform(F.col(f"_l{k}"), lambda e: F.struct(e["path"].alias("path"),
                                                               _json_type(e["v"]).alias("json_type")))
               for k in range(max_depth + 1)]
-    parsed = df.select(F.concat(*levels).alias("pairs"))
-    values = parsed.select(F.explode("pairs").alias("p")).groupBy("p.path", "p.json_type") \
-        .agg(F.count(F.lit(1)).alias("n_values"))
-    holders = parsed.select(F.explode(F.array_distinct("pairs")).alias("p")).groupBy("p.path", "p.json_type") \
-        .agg(F.count(F.lit(1)).alias("n_docs"))
-    return holders.join(values, ["path", "json_type"]).select("path", "json_type", "n_docs", "n_values")
+    # Sorted, equal pairs of a document stand together, and the first of each run stands for the document.
+    pairs = df.select(F.sort_array(F.concat(*levels)).alias("pairs"))
+    marked = F.transform("pairs", lambda p, i: F.struct(
+        p.alias("pair"), ((i == 0) | (p != F.get("pairs", i - 1))).alias("begins")))
+    return pairs.select(F.explode(marked).alias("x")).groupBy("x.pair").agg(
+        F.count_if("x.begins").alias("n_docs"), F.count("*").alias("n_values")).select("pair.*", "n_docs", "n_values")

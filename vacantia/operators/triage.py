@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.text import alnum_words
 from vacantia.operators.ranking import global_rank
+from vacantia.operators.writes import read_snapshot, write_snapshot
+from vacantia.session import scratch_dir
 
 WORD_SLOTS = 1 << 14
 PRIOR_ROWS = (0.3, 30.0)  # how many rows' worth of doubt each word's weight starts with
@@ -71,7 +73,10 @@ def learn_scores(scored: DataFrame) -> ScoreModel:
     """Learn from offers with a `score`: seven tenths fit the weights, one tenth settles how far to trust them, and two
     tenths only measure the error. Which offer goes where follows from its id_offer."""
     part = F.pmod(F.xxhash64("id_offer"), F.lit(10))
-    rows = describe(scored).select("score", "features", part.alias("part")).persist()
+    # Written and read back, few rows lie in few partitions, so each of the fit's many short passes has few tasks.
+    described = write_snapshot(describe(scored).select("score", "features", part.alias("part")),
+                               scratch_dir(scored.sparkSession, "scored_offers"))
+    rows = read_snapshot(scored.sparkSession, described).persist()
     try:
         held, advising, learning = rows.where("part < 2"), rows.where("part = 2"), rows.where("part > 2")
         n, median = learning.agg(F.count("*"), F.median("score")).first()
