@@ -1,4 +1,4 @@
-"""Grouped postings, offer versions, replies turned into states, learning plans, score estimates and table rules."""
+"""Grouped postings, offer versions, language detectors, model replies, learning plans, score estimates, table rules."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vacantia.operators.constraints import SILVER_RULES, Rule, check_constraints
 from vacantia.operators.history import offer_history
+from vacantia.operators.languages import ending_vote, letter_vote, word_vote
 from vacantia.operators.learning import learning_plan, skill_gaps
 from vacantia.operators.replies import replied_states
 from vacantia.operators.triage import learn_scores, triage
@@ -178,3 +179,17 @@ def test_check_constraints(spark, tmp_path):
     assert Counter(r.kind for r in aside) == {"unique": 2, "reference": 2, "required": 2}
     assert {json.loads(r.row)["id"] for r in aside if r.kind == "reference"} == {2, 4}
     assert len(SILVER_RULES) == 16
+
+
+def test_language_detectors_agree_on_plain_sentences(spark):
+    texts = {
+        "de": "Wir suchen eine erfahrene Fachkraft für die Entwicklung unserer Software und bieten flexible Arbeitszeiten.",
+        "en": "We are looking for an engineer who works with our team on the growth of the platform.",
+        "es": "Buscamos una persona con experiencia en el desarrollo de aplicaciones que quiera crecer en nuestra empresa.",
+        "fr": "Nous recherchons une personne expérimentée pour le développement de nos outils et le suivi des équipes.",
+        "pt": "Procuramos uma pessoa com experiência em gestão de projetos para trabalhar em nossa equipe de inovação.",
+    }
+    rows = spark.createDataFrame([*texts.items(), (None, None), (None, "kurz")], "lang string, text string")
+    found = rows.select("lang", word_vote(F.col("text")), letter_vote(F.col("text")), ending_vote(F.col("text"))).collect()
+    assert all(r[1] == r.lang and r[2] == r.lang for r in found)
+    assert all(r[3] is None for r in found if r.lang is None)

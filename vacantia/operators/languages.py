@@ -33,6 +33,11 @@ ENDINGS = {"de": "ung|keit|heit|lich|schaft", "en": "ing|tion|ness|ly|ed", "es":
            "fr": "ement|eur|eux|tion|ez|ité",
            "it": "zione|zioni|mento|ità|iamo|are|ere", "nl": "ing|heid|lijk|ende|isch|schap", "pt": "ção|cao|dade|ções|coes|mento|ão|ar|agem"}
 
+# Letters and letter groups that are frequent in each language and rare in most of the others.
+LETTERS = {"de": "ä|ö|ü|ß|sch|ch|ei|tz|ung", "en": "th|wh|gh|ck|sh|ow|y|oo|ea", "es": "ñ|ll|ue|ie|ón|rr|ci|ía",
+           "fr": "è|ê|à|ç|œ|ou|eu|ai|oi|é|qu", "it": "gli|cch|zz|tt|gn|zi|ò|ù|gg|che|chi|sc",
+           "nl": "ij|aa|ee|oo|uu|sch|oe|ui|cht", "pt": "ã|õ|ç|lh|nh|ê|ei|ou|em|ss|oi"}
+
 
 def _most(hits: dict[str, Column], text: Column) -> Column:
     """The language with the most hits (ties by code); NULL without any or for a text under MIN_CHARS characters."""
@@ -58,6 +63,11 @@ def ending_vote(text: Column) -> Column:
                   for lang, ends in ENDINGS.items()}, text)
 
 
+def letter_vote(text: Column) -> Column:
+    """The language whose letters and letter groups occur most often in the text, wherever they stand in a word."""
+    return _most({lang: F.regexp_count(F.lower(text), F.lit(groups)) for lang, groups in LETTERS.items()}, text)
+
+
 def merge_language(required: Column, detected: Column) -> Column:
     """Required languages with the detected one appended unless it is NULL or already listed."""
     base = F.coalesce(required, F.array().cast("array<string>"))

@@ -118,15 +118,15 @@ def detect_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detector_agreement(spark: SparkSession, root: str) -> DataFrame:
-    """Three detectors per offer (frequent words and word endings of the description, frequent words of the title),
-    their majority label, the detectors that disagree with it, and whether the description's words confirm it."""
+    """Three detectors per description (frequent words, word endings, letter groups), their majority label, the
+    detectors that disagree with it, and whether the frequent words confirm it."""
     from vacantia.operators import languages
     b = latest_per_key(_bronze(spark, root), ["id_job"], [F.col("collected_at").desc(),
                                                            F.col("offer_url").asc_nulls_last()])
-    names = ["words_description", "endings_description", "words_title"]
+    names = ["words_description", "endings_description", "letters_description"]
     df = b.select("id_job", languages.word_vote(F.col("offer_description")).alias(names[0]),
                   languages.ending_vote(F.col("offer_description")).alias(names[1]),
-                  languages.word_vote(F.col("job_title")).alias(names[2]))
+                  languages.letter_vote(F.col("offer_description")).alias(names[2]))
     labels = F.array(*[F.struct(F.lit(n).alias("detector"), F.col(n).alias("label")) for n in names])
     known = F.filter(labels, lambda x: x["label"].isNotNull())
     counts = F.transform(known, lambda x: F.struct(
