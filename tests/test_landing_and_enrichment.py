@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from vacantia.functions.dates import parse_rfc2822
 from vacantia.functions.json_text import json_array, python_json_style, salvage_list
-from vacantia.functions.text import match_score
+from vacantia.functions.text import match_score, partial_similarity, partly_similar
+from vacantia.operators import languages
 from vacantia.operators import enrichment, geo, ingest, languages, model, recovery, reports, scoring, warehouse
 from vacantia.plans.refresh import WarehousePlace, refresh, start_place, GROWING, REPLACED
 from vacantia.session import scratch_dir
@@ -213,3 +214,16 @@ def test_a_restarted_silver_stream_equals_whole_table_transfers(spark, sf0001):
         assert rows.count() > initial[table].count() or table in ("companies", "locations", "contacts")
     written = spark.read.parquet(f"{base}/silver/companies").count()
     assert written < initial["companies"].count()
+
+
+def test_partly_similar_agrees_with_the_measured_similarity(spark):
+    names = ["Lumvar Software", "Lumvra Sofware", "Acme", "Acm", "a\\Eb (labs)", "Çelik & Söhne 🚀 Ltda.", "ab", "", None,
+             "Banco de Credito e Inversiones de Chile S.A.", "umvar Softwarex"]
+    texts = ["we are Lumvar  Sofwtare in Bogota", "Lumvar Software", "an Acne lab\nand Acmo", "the a\\Eb (labs team", "", None,
+             "junto a Celik & Söhne 🚀 Ltda", "Banco de Credito y Inversion de Chile S.A. busca", "xx Lumvar Softwar", "ba abc"]
+    rows = spark.createDataFrame([(a, b) for a in names for b in texts], "a string, b string")
+    for bound in (50.0, 75.0, 90.0):
+        got = rows.select("a", "b", F.coalesce(partly_similar(F.col("a"), F.col("b"), bound), F.lit(False)).alias("near"),
+                          F.coalesce(partial_similarity(F.col("a"), F.col("b")) > bound, F.lit(False)).alias("measured"))
+        assert got.where("near != measured").collect() == []
+        assert got.where("near").count() >= 3
