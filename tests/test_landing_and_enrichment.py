@@ -227,3 +227,14 @@ def test_partly_similar_agrees_with_the_measured_similarity(spark):
                           F.coalesce(partial_similarity(F.col("a"), F.col("b")) > bound, F.lit(False)).alias("measured"))
         assert got.where("near != measured").collect() == []
         assert got.where("near").count() >= 3
+
+
+def test_language_votes_read_a_text_once(spark):
+    text = "buscamos una persona con experiencia en ventas y atención al cliente, jornada completa; selección"
+    df = spark.createDataFrame([(text,), ("the team is looking for you and your skills, working in testing",), ("   corto ",),
+                                (None,), ("12345 67890 12345 67890",)], "d string")
+    votes = df.select(languages.word_vote(F.col("d")).alias("words"), languages.ending_vote(F.col("d")).alias("endings"),
+                      languages.letter_vote(F.col("d")).alias("letters"))
+    assert [tuple(r) for r in votes.collect()] == [("es", "es", "es"), ("en", "en", "en"), *[(None,) * 3] * 3]
+    plan = df.select(languages.word_vote(F.col("d")).alias("words"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1

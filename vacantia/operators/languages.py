@@ -1,14 +1,20 @@
 """Language of job-offer text by word votes, and the merge of a detected language into an offer's required languages.
 
-Everything is a column expression over one row: no profile table, no join and no shuffle.
+Everything is computed from one row: no profile table, no join and no shuffle.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from functools import lru_cache
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from vacantia.functions.text import strip_ws
+from vacantia.functions.text import once
 
 # Texts shorter than this (after trimming) get no language.
 MIN_CHARS = 20
@@ -39,33 +45,69 @@ LETTERS = {"de": "ä|ö|ü|ß|sch|ch|ei|tz|ung", "en": "th|wh|gh|ck|sh|ow|y|oo|e
            "nl": "ij|aa|ee|oo|uu|sch|oe|ui|cht", "pt": "ã|õ|ç|lh|nh|ê|ei|ou|em|ss|oi"}
 
 
-def _most(hits: dict[str, Column], text: Column) -> Column:
-    """The language with the most hits (ties by code); NULL without any or for a text under MIN_CHARS characters."""
-    ranked = [F.struct(n.alias("n"), F.lit(-i).alias("order"), F.lit(lang).alias("lang"))
-              for i, (lang, n) in enumerate(sorted(hits.items()))]
-    best = F.array_max(F.array(*ranked))
-    return F.when((F.length(strip_ws(text)) >= MIN_CHARS) & (best["n"] > 0), best["lang"])
+# A word's hits in all languages are kept as one number with this many bits each, so that a text takes one sum.
+COUNT_BITS = 32
+
+
+def _long_enough(text: Column) -> Column:
+    return text.rlike(rf"(?Us)\S.{{{MIN_CHARS - 2},}}?\S")
 
 
 def word_vote(text: Column) -> Column:
-    """The language whose frequent words occur most often in the text; NULL if they are too few for any of them."""
+    """The language whose frequent words occur most often in the text (ties by code); NULL if they are too few for any of
+    them or the text has under MIN_CHARS characters."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
 
-    def hits(own: str) -> Column:
-        n = F.size(F.filter(words, lambda w: w.isin(*own.split())))
-        return F.when(n >= MIN_SHARE * F.size(words), n).otherwise(0)
-    return _most({lang: hits(own) for lang, own in WORDS.items()}, text)
+    def most(words: Column) -> Column:
+        def hits(own: str) -> Column:
+            return once(F.size(F.filter(words, lambda w: w.isin(*own.split()))),
+                        lambda n: F.when(n >= MIN_SHARE * F.size(words), n).otherwise(0))
+        ranked = [F.struct(hits(own).alias("n"), F.lit(-i).alias("order"), F.lit(lang).alias("lang"))
+                  for i, (lang, own) in enumerate(sorted(WORDS.items()))]
+        return once(F.array_max(F.array(*ranked)), lambda best: F.when(best["n"] > 0, best["lang"]))
+    return F.when(_long_enough(text), once(words, most))
+
+
+@lru_cache(1 << 17)
+def _ending_hits(word: str) -> int:
+    return sum(any(len(word) > len(end) and word.endswith(end) for end in ends.split("|")) << COUNT_BITS * i
+               for i, (_, ends) in enumerate(sorted(ENDINGS.items())))
+
+
+@lru_cache(1 << 17)
+def _letter_hits(word: str) -> int:
+    return sum(len(re.findall(groups, word)) << COUNT_BITS * i for i, (_, groups) in enumerate(sorted(LETTERS.items())))
+
+
+def _most(hits: Callable[[str], int], languages: list[str], words: str) -> str | None:
+    """The language with the most hits over all words (ties by code); None without any."""
+    total = sum(map(hits, words.split(" ")))
+    counts = [total >> COUNT_BITS * i & (1 << COUNT_BITS) - 1 for i in range(len(languages))]
+    return languages[counts.index(max(counts))] if total else None
+
+
+@F.pandas_udf(StringType())
+def _most_endings(words: pd.Series) -> pd.Series:
+    return pd.Series([_most(_ending_hits, sorted(ENDINGS), text) for text in words], dtype=object)
+
+
+@F.pandas_udf(StringType())
+def _most_letters(words: pd.Series) -> pd.Series:
+    return pd.Series([_most(_letter_hits, sorted(LETTERS), text) for text in words], dtype=object)
+
+
+def _letters_only(text: Column) -> Column:
+    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+", " ")
 
 
 def ending_vote(text: Column) -> Column:
     """The language whose word endings occur most often in the text."""
-    return _most({lang: F.regexp_count(F.lower(text), F.lit(rf"\p{{L}}(?:{ends})(?!\p{{L}})"))
-                  for lang, ends in ENDINGS.items()}, text)
+    return F.when(_long_enough(text), _most_endings(_letters_only(text)))
 
 
 def letter_vote(text: Column) -> Column:
     """The language whose letters and letter groups occur most often in the text, wherever they stand in a word."""
-    return _most({lang: F.regexp_count(F.lower(text), F.lit(groups)) for lang, groups in LETTERS.items()}, text)
+    return F.when(_long_enough(text), _most_letters(_letters_only(text)))
 
 
 def merge_language(required: Column, detected: Column) -> Column:
