@@ -12,13 +12,9 @@ and ledger rows, and adds nothing to bronze that is already there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vacantia.operators import ingest as ing
 from vacantia.session import checkpoint_dir
@@ -49,19 +45,19 @@ def _candidate_loader(spark: SparkSession, ledger: DataFrame, out: str, as_of):
     return load
 
 
-def first_seen(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The candidate that brings an id into bronze; none if the state knows the id or bronze began with it."""
-    if state.exists:
-        return
-    found = pd.concat(list(rows))
-    state.update((True,))
-    if not (found["batch_id"] == STORED).any():
-        yield found.sort_values(["file_mtime", "file_key", "batch_id"])[["id_job", "batch_id"]].head(1)
+def first_seen(keys: DataFrame) -> DataFrame:
+    """Per id of a stream of candidates the one that counts, and whether the id came up in this step for the first time.
+
+    An id that bronze began with keeps the number `STORED`. All rows of a step bear the same time."""
+    earliest = F.struct((F.col("batch_id") != STORED).alias("loaded"), F.isnull("file_mtime").alias("undated"), "file_mtime",
+                        "file_key", "batch_id")
+    return keys.withColumn("step_time", F.current_timestamp()).groupBy("id_job").agg(
+        F.min(earliest)["batch_id"].alias("batch_id"), (F.min("step_time") == F.max("step_time")).alias("is_new"))
 
 
 def _row_appender(spark: SparkSession, table: VersionedTable, out: str):
     def add(winners: DataFrame, batch_id: int) -> None:
-        winners = winners.checkpoint()
+        winners = winners.where(F.col("is_new") & (F.col("batch_id") != STORED)).select("id_job", "batch_id").checkpoint()
         steps = [r.batch_id for r in winners.select("batch_id").distinct().collect()]
         if steps:
             stored = spark.read.schema(f"{ing.BRONZE_SCHEMA}, batch_id bigint").parquet(f"{out}/candidates")
@@ -94,9 +90,7 @@ def start_bronze_stream(spark: SparkSession, table: VersionedTable, out: str, ch
     """Start the stream from candidates to the bronze table."""
     checkpoint_dir(spark)
     keys = spark.readStream.schema(CANDIDATE_KEY).parquet(f"{out}/candidates")
-    new = keys.groupBy("id_job").applyInPandasWithState(
-        first_seen, "id_job string, batch_id bigint", "known boolean", "append", GroupStateTimeout.NoTimeout)
-    return (new.writeStream.foreachBatch(_row_appender(spark, table, out))
+    return (first_seen(keys).writeStream.outputMode("update").foreachBatch(_row_appender(spark, table, out))
             .option("checkpointLocation", f"{checkpoint}/bronze").trigger(**trigger or {"availableNow": True}).start())
 
 
