@@ -19,6 +19,7 @@ from vacantia.operators import enrichment as en
 from vacantia.operators import geo, languages, recovery, scoring
 from vacantia.operators.ranking import latest_per_key
 from vacantia.operators.staging import attach_profile, clamp_score
+from vacantia.session import checkpoint_dir
 
 RULES_MODEL = "rules"
 EMPTY = "array<string>"
@@ -29,13 +30,17 @@ def enrich_offers(pending: DataFrame, profiles: DataFrame, places: DataFrame, lo
     """(id_offer, llm_model, collected_at, raw_result) for every pending offer."""
     offers = latest_per_key(pending, ["id_job"], [F.col("collected_at").desc(), F.col("offer_url").asc_nulls_last(),
                                                   F.col("job_title").asc_nulls_last()])
-    offers = attach_profile(offers, profiles)
+    # Stored once, in even parts by id: the steps below read the offers many times and join what they find by id.
+    checkpoint_dir(pending.sparkSession)
+    parts = int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    offers = attach_profile(offers, profiles).drop("prompt").repartition(parts, "id_job").checkpoint()
 
     # Company: keep a valid one; otherwise recover it from the text when grounded there.
     rec = recovery.recover_company(offers, places)
     text_src = [F.col("job_title"), F.col("offer_description")]
     ok = en.grounded(F.col("recovered_company"), text_src)
-    rec = rec.select("id_job", F.when(ok, F.col("recovered_company")).alias("_company"), F.col("agency").alias("_agency"))
+    rec = rec.select("id_job", F.when(ok, F.col("recovered_company")).alias("_company"), F.col("agency").alias("_agency")) \
+        .checkpoint()
     base = offers.join(rec, "id_job", "left")
     invalid = ~is_valid_company("company")
     base = base.withColumn("source_platform", F.when(invalid, F.col("_agency")).otherwise(F.col("source_platform"))) \
@@ -82,8 +87,8 @@ def enrich_offers(pending: DataFrame, profiles: DataFrame, places: DataFrame, lo
     df = df.withColumn("skills", F.transform(F.col("_found"), lambda a: a["name"])) \
         .withColumn("country_name", F.try_element_at(F.col("_cmap"), F.col("state_country"))) \
         .withColumn("city_for_score", F.col("state_city"))
-    scored = scoring.score_offers(df.withColumnRenamed("city", "_bronze_city").withColumnRenamed("city_for_score", "city"),
-                                  F.col("prompt"))
+    df = df.withColumnRenamed("city", "_bronze_city").withColumnRenamed("city_for_score", "city")
+    scored = scoring.score_by_facts(df, scoring.newest_profile_facts(profiles))
     scored = scored.withColumnRenamed("city", "city_for_score").withColumnRenamed("_bronze_city", "city")
 
     details = F.struct(*[clamp_score(F.col(c)).alias(c) for c in scoring_fields()])

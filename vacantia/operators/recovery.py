@@ -106,7 +106,7 @@ def resolve_places_fallback(offers: DataFrame, places: DataFrame, localities: Da
     hits1 = first.where("hit").withColumn("attempt", F.lit(1)).withColumn("precision", F.lit("place"))
     misses = first.where(~F.col("hit")).select(*offers.columns)
     hinted = location_hints(misses, localities)
-    hinted = hinted.withColumn("_hint", F.coalesce("hint_locality", "location_hint"))  # places lie in localities
+    hinted = hinted.withColumn("_hint", F.coalesce("hint_locality", "location_hint")).checkpoint()  # places lie in localities
     second = geo.resolve_places(hinted, places, hint=F.col("_hint")).checkpoint()
     hits2 = second.where("hit").withColumn("attempt", F.lit(2)).withColumn("precision", F.lit("place"))
     still = second.where(~F.col("hit"))

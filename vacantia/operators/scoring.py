@@ -1,8 +1,8 @@
 """Relevancy of offers to a job seeker's profile: seven 0-10 criteria, an explanation, and the weighted total.
 
 A profile is free text in Spanish, English or Portuguese. Nothing depends on its sentences: each criterion looks for
-the offer's own words (title, skills, places) or for fixed keywords in it. The newest profile rides along every offer
-as a column, so the offer table is never shuffled for it.
+the offer's own words (title, skills, places) or for fixed keywords in it. What the profile says is read once
+(`profile_facts`) and rides along every offer as a column, so the offer table is never shuffled for it.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vacantia.functions.text import alnum_words, is_valid_company
+from vacantia.functions.text import alnum_words, is_valid_company, once
 from vacantia.operators.enrichment import (ACCENTED, LANGUAGE_NAMES, PLAIN, asked_languages, has_words, plain_words,
                                             seniority_from_title)
 from vacantia.operators.languages import word_vote
@@ -41,15 +41,15 @@ def profile_level(profile: Column) -> Column:
     return F.coalesce(level, seniority_from_title(profile))
 
 
-def mentions(profile: Column, name: Column) -> Column:
-    """Whether the profile holds the name as whole words, in any case; NULL where there is no name."""
-    return F.when(F.length(F.trim(alnum_words(name))) > 0, F.contains(alnum_words(profile), alnum_words(name)))
+def mentions(words: Column, name: Column) -> Column:
+    """Whether the words (of `alnum_words`) hold the name as whole words, in any case; NULL where there is no name."""
+    return once(alnum_words(name), lambda own: F.when(F.length(F.trim(own)) > 0, F.contains(words, own)))
 
 
-def share_score(items: Column, profile: Column) -> Column:
-    """Ten times the share of the items that the profile mentions; NULL without items."""
+def share_score(items: Column, words: Column) -> Column:
+    """Ten times the share of the items that the words mention; NULL without items."""
     return F.when(F.size(items) > 0, F.round(
-        10.0 * F.size(F.filter(items, lambda x: F.coalesce(mentions(profile, x), F.lit(False)))) / F.size(items), 2))
+        10.0 * F.size(F.filter(items, lambda x: F.coalesce(mentions(words, x), F.lit(False)))) / F.size(items), 2))
 
 
 def language_score(profile: Column, code: str) -> Column:
@@ -66,44 +66,63 @@ def language_score(profile: Column, code: str) -> Column:
                       F.when(words.rlike(rf" (?:{name}) "), NAMED_LANGUAGE_SCORE).otherwise(0.0))
 
 
+def profile_facts(profile: Column) -> Column:
+    """All that the criteria need to know of a profile, as one struct: its words (with and without accents), the level
+    that it states, how well its author speaks each language, and the work modes that it names."""
+    spoken = F.create_map(*[x for code in LANGUAGE_NAMES for x in (F.lit(code), language_score(profile, code))])
+    return F.struct(
+        alnum_words(profile).alias("words"), alnum_words(plain_words(profile)).alias("plain"),
+        profile_level(profile).alias("level"), spoken.alias("spoken"), has_words(profile, REMOTE).alias("remote"),
+        has_words(profile, HYBRID).alias("hybrid"), has_words(profile, ONSITE).alias("onsite"))
+
+
+def newest_profile_facts(profiles: DataFrame) -> Column:
+    """The facts of the newest profile, as a scalar subquery that reads the profile once for all offers."""
+    newest = profiles.agg(F.max_by("prompt", F.struct("created_at", "id_prompt")).alias("prompt"))
+    return newest.select(profile_facts(F.col("prompt"))).scalar()
+
+
 def location_score(profile: Column) -> Column:
     """Remote work or the offer's city in the profile, then its country; the raw location only if both are missing."""
     stated = F.col("city").isNotNull() | F.col("country_name").isNotNull()
     parts = F.filter(F.split(plain_words(F.regexp_replace("location_raw", r"[,;/|()-]+", " ; ")), " "),
                      lambda word: F.length(word) >= 4)
-    somewhere = F.exists(parts, lambda word: mentions(plain_words(profile), word))
-    return (F.when(F.col("remote") | mentions(profile, F.col("city")), 10.0)
-            .when(mentions(profile, F.col("country_name")), 6.0).when(stated, 0.0)
+    somewhere = F.exists(parts, lambda word: mentions(profile["plain"], word))
+    return (F.when(F.col("remote") | mentions(profile["words"], F.col("city")), 10.0)
+            .when(mentions(profile["words"], F.col("country_name")), 6.0).when(stated, 0.0)
             .when(F.size(parts) > 0, F.when(somewhere, 6.0).otherwise(0.0)))
 
 
 def score_columns(profile: Column) -> dict[str, Column]:
-    """The seven criteria; NULL where the profile or the offer says nothing about one."""
+    """The seven criteria, given the facts of a profile; NULL where the profile or the offer says nothing about one."""
     title = F.filter(F.split(F.trim(alnum_words("job_title")), " "), lambda w: (F.length(w) >= 4) & ~w.rlike(r"^\d+$"))
-    level, wanted = F.create_map(*[F.lit(x) for pair in LEVELS.items() for x in pair]), profile_level(profile)
+    level, wanted = F.create_map(*[F.lit(x) for pair in LEVELS.items() for x in pair]), profile["level"]
     apart = F.abs(F.try_element_at(level, wanted) - F.try_element_at(level, seniority_from_title("job_title")))
     asked = asked_languages(F.concat_ws(" ", "job_title", "offer_description"))
-    spoken = F.create_map(*[x for code in LANGUAGE_NAMES for x in (F.lit(code), language_score(profile, code))])
-    remote = F.col("remote")
-    modes = has_words(profile, REMOTE), has_words(profile, HYBRID), has_words(profile, ONSITE)
+    remote, modes = F.col("remote"), (profile["remote"], profile["hybrid"], profile["onsite"])
     fits = (modes[0] & remote) | modes[1] | (modes[2] & ~remote)
     valid_name = F.when(is_valid_company("company"), F.col("company"))
     usual = F.coalesce(F.col("contract"), F.lit("unknown")).isin("fulltime", "unknown")
     return {
-        "score_job": share_score(title, profile),
-        "score_skills": share_score(F.coalesce("skills", F.array().cast("array<string>")), profile),
+        "score_job": share_score(title, profile["words"]),
+        "score_skills": share_score(F.coalesce("skills", F.array().cast("array<string>")), profile["words"]),
         "score_location": location_score(profile),
-        "score_language": F.array_min(F.transform(asked, lambda code: F.try_element_at(spoken, code))),
+        "score_language": F.array_min(F.transform(asked, lambda code: F.try_element_at(profile["spoken"], code))),
         "score_seniority": F.when(apart == 0, 10.0).when(apart == 1, 5.0).when(apart == 2, 0.0),
         "score_work_mode": F.when(modes[0] | modes[1] | modes[2], F.when(fits & usual, 10.0).when(fits | usual, 5.0)
                                   .otherwise(0.0)),
-        "score_company": F.when(mentions(profile, valid_name), 10.0).when(valid_name.rlike(AGENCY_NAMES), 3.0)}
+        "score_company": F.when(mentions(profile["words"], valid_name), 10.0).when(valid_name.rlike(AGENCY_NAMES), 3.0)}
 
 
 def score_offers(offers: DataFrame, profile: Column) -> DataFrame:
+    """Offers scored against the text of a profile, which is read anew for every offer."""
+    return score_by_facts(offers, profile_facts(profile))
+
+
+def score_by_facts(offers: DataFrame, facts: Column) -> DataFrame:
     """Offers with the seven scores, the explanation and the weighted total. Expects columns job_title,
     offer_description, company, skills (canonical names), location_raw, city, country_name, remote and contract."""
-    scored = offers.withColumns(score_columns(profile))
+    scored = offers.withColumn("_facts", facts).withColumns(score_columns(F.col("_facts"))).drop("_facts")
     names = [c.removeprefix("score_").replace("_", " ") for c in CRITERIA]
     parts = [F.concat(F.lit(f"{name} "), F.coalesce(F.col(c).cast("string"), F.lit("n/a")))
              for name, c in zip(names, CRITERIA)]
