@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacantia.operators.enrich import enrich_offers
+from vacantia.plans.refresh import GROWING, REPLACED, WarehousePlace, refresh, start_place
+from vacantia.session import scratch_dir
 from vacantia.sources.tables import lookup, read_table
 
 
@@ -31,3 +33,11 @@ def test_enrichment_reads_each_offer_once(spark, sf0001):
     staged = enrich_offers(pending, read_table(spark, sf0001, "user_profiles"), *tables).collect()
     assert sorted(row.id_offer for row in staged) == ["a", "b", "c"]
     assert calls.value == len(names)
+
+
+def test_refresh_parses_each_staged_document_once(spark, sf0001):
+    place = WarehousePlace(spark, scratch_dir(spark, "place"))
+    start_place(place, {name: read_table(spark, sf0001, name) for name in GROWING + REPLACED})
+    staged, calls = counted(read_table(spark, sf0001, "staged_offers"), "raw_result")
+    refresh(place, read_table(spark, sf0001, "landing_blocks"), staged)
+    assert calls.value == staged.count()
